@@ -7,4 +7,10 @@ queried, updated and consolidated. Every job is a DataFrame or Structured
 Streaming plan that serves all tenants at once.
 """
 
-__all__ = ["session"]
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions that run inside tasks (Arrow batch scorers, embedders) are
+# shipped by value, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

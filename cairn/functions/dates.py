@@ -13,8 +13,8 @@ US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
 def parse_date(text: Column) -> Column:
     """A real date written ``yyyy-mm-dd`` or ``mm/dd/yyyy``; NULL for anything else."""
-    return (F.when(text.rlike(ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
-             .when(text.rlike(US_DATE), F.try_to_date(text, F.lit("MM/dd/yyyy"))))
+    return (F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+             .when(text.rlike(US_DATE), F.try_to_date(text, "MM/dd/yyyy")))
 
 
 def parse_date_prefix(text: Column) -> Column:
