@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cairn.operators import capture as C
+from cairn.operators import capture_flow as CF
 from cairn.operators import tenancy
 from cairn.sources.requests import calls
 from cairn.sources.tables import Tables
@@ -46,3 +47,41 @@ def validate_envelopes(spark: SparkSession, base: str) -> DataFrame:
 
 def quarantine_invalid(spark: SparkSession, base: str) -> DataFrame:
     return C.quarantine_invalid(Tables(spark, base).entries)
+
+
+# --- capture ----------------------------------------------------------------------
+
+def _web_texts(t: Tables) -> DataFrame:
+    return C.capture_texts(calls(t.api_requests, t.mcp_users, "capture")).select(
+        "request_id", "user_id", "received_at", "text")
+
+
+def _typed_items(t: Tables) -> DataFrame:
+    items = calls(t.api_requests, t.mcp_users, "add_item")
+    resolved = C.resolve_record_types(items)
+    return resolved.join(items.select("request_id", "received_at"), "request_id")
+
+
+def extract_fields(spark: SparkSession, base: str) -> DataFrame:
+    return CF.extract_fields(_typed_items(Tables(spark, base)).where("accepted"))
+
+
+def extract_envelopes(spark: SparkSession, base: str) -> DataFrame:
+    env = CF.extract_envelopes(_web_texts(Tables(spark, base)))
+    return env.drop("text")
+
+
+def extract_thought_metadata(spark: SparkSession, base: str) -> DataFrame:
+    return CF.extract_thought_metadata(_web_texts(Tables(spark, base)))
+
+
+def capture_web_requests(spark: SparkSession, base: str) -> DataFrame:
+    return CF.capture(_web_texts(Tables(spark, base)), source="web")
+
+
+def capture_typed_items(spark: SparkSession, base: str) -> DataFrame:
+    return CF.capture_typed(_typed_items(Tables(spark, base)), source="mcp")
+
+
+def embed_missing_entries(spark: SparkSession, base: str) -> DataFrame:
+    return CF.embed_missing(Tables(spark, base).entries)
