@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cairn.operators.similarity import cosine_topk
 
 CELL_SIZE = 128
-ROUNDS = 3
+ROUNDS = 1
 
 
 def embedded(entries: DataFrame) -> DataFrame:

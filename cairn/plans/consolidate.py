@@ -100,3 +100,26 @@ def write_cascade(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     for name, df in nxt.items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}.parquet")
     return actions
+
+
+# --- reference SQL (DuckDB) stating what some of these jobs return ------------------
+
+def _check_constraints_sql() -> str:
+    parts = []
+    for name in DOMAIN_TABLES:
+        parts.append(f"SELECT '{name}' AS table_name, id AS row_id, 'primary_key' AS rule FROM {name} "
+                     f"WHERE id IN (SELECT id FROM {name} GROUP BY id HAVING count(*) > 1)")
+        if name != "mcp_users":
+            parts.append(f"SELECT '{name}', id, 'user' FROM {name} WHERE user_id NOT IN (SELECT id FROM mcp_users)")
+    parts.append("SELECT 'meal_plans', p.id, 'unique' FROM meal_plans p WHERE (SELECT count(*) FROM meal_plans q "
+                 "WHERE q.user_id = p.user_id AND q.week_start = p.week_start AND q.day_of_week = p.day_of_week "
+                 "AND q.meal_type = p.meal_type) > 1")
+    for child, col, parent in IG.REFERENCES:
+        parts.append(f"SELECT '{child}', c.id, 'foreign_key' FROM {child} c WHERE c.{col} IS NOT NULL "
+                     f"AND c.{col} NOT IN (SELECT id FROM {parent})")
+        parts.append(f"SELECT '{child}', c.id, 'tenant' FROM {child} c WHERE c.{col} IN (SELECT id FROM {parent}) "
+                     f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.id = c.{col} AND p.user_id = c.user_id)")
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_CONSTRAINTS_SQL = _check_constraints_sql()

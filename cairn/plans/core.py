@@ -85,3 +85,29 @@ def capture_typed_items(spark: SparkSession, base: str) -> DataFrame:
 
 def embed_missing_entries(spark: SparkSession, base: str) -> DataFrame:
     return CF.embed_missing(Tables(spark, base).entries)
+
+
+# --- reference SQL (DuckDB) stating what some of these jobs return ------------------
+
+RESOLVE_TENANT_SQL = """
+SELECT r.request_id, r.tool, u.id AS user_id, u.id IS NOT NULL AS accepted
+FROM (SELECT DISTINCT request_id, tool, oidc_subject FROM api_requests) r
+LEFT JOIN mcp_users u ON u.oidc_subject = r.oidc_subject
+"""
+
+INGEST_REQUESTS_SQL = """
+SELECT r.request_id, r.seq, r.tool, u.id AS user_id,
+       CASE WHEN u.id IS NULL THEN 'unknown_subject'
+            WHEN coalesce(CASE WHEN json_valid(r.arguments) THEN json_type(r.arguments) END, '') <> 'OBJECT'
+                 THEN 'bad_arguments'
+            ELSE 'ok' END AS status,
+       r.received_at
+FROM (SELECT DISTINCT * FROM api_requests) r
+LEFT JOIN mcp_users u ON u.oidc_subject = r.oidc_subject
+"""
+
+TENANT_SCAN_SQL = """
+SELECT id, user_id, record_type, source, content_text, created_at
+FROM entries
+WHERE deleted_at IS NULL AND user_id IN (SELECT id FROM mcp_users)
+"""

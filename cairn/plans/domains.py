@@ -261,3 +261,108 @@ def job_search_overview(spark, base, as_of: str = AS_OF, days: int = 7):
     t = Tables(spark, base)
     apps, interviews = _job_tables(t)
     return JS.job_search_overview(apps, interviews, t.mcp_users, as_of, days)
+
+
+# --- reference SQL (DuckDB) stating what some of these jobs return ------------------
+
+_DAYS = "['monday', 'tuesday', 'wednesday', 'thursday', 'friday', 'saturday', 'sunday']"
+_MEALS = "['breakfast', 'lunch', 'dinner', 'snack']"
+
+GET_UPCOMING_MAINTENANCE_SQL = """
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY next_due, id) AS rank, id, name, category,
+       location, next_due, last_completed, frequency_days
+FROM maintenance_tasks
+WHERE next_due IS NOT NULL AND next_due <= DATE '2026-02-04'
+"""
+
+GET_WEEK_SCHEDULE_SQL = f"""
+WITH a AS (SELECT *, list_position({_DAYS}, day_of_week) AS pos FROM activities),
+o AS (
+  SELECT *, CASE
+      WHEN NOT recurring AND start_date BETWEEN DATE '2026-01-05' AND DATE '2026-01-11' THEN start_date
+      WHEN recurring AND pos IS NOT NULL AND start_date <= DATE '2026-01-11'
+           AND (end_date IS NULL OR end_date >= DATE '2026-01-05')
+           THEN CAST(DATE '2026-01-05' + (pos - 1) AS DATE) END AS occurs_on
+  FROM a)
+SELECT o.user_id, o.occurs_on, o.id, o.title, o.start_time, o.end_time, o.location,
+       coalesce(m.name, 'Family') AS member_name,
+       row_number() OVER (PARTITION BY o.user_id ORDER BY o.occurs_on, o.day_of_week IS NULL,
+                          o.start_time NULLS LAST, o.title, o.id) AS rank
+FROM o LEFT JOIN family_members m ON m.id = o.family_member_id AND m.user_id = o.user_id
+WHERE o.occurs_on IS NOT NULL
+"""
+
+GET_UPCOMING_DATES_SQL = """
+WITH d AS (
+  SELECT *, CASE WHEN recurring_yearly
+                 THEN make_date(2026, month(event_date),
+                                CASE WHEN month(event_date) = 2 AND day(event_date) = 29 THEN 28
+                                     ELSE day(event_date) END)
+                 ELSE event_date END AS target
+  FROM important_dates)
+SELECT d.user_id, row_number() OVER (PARTITION BY d.user_id ORDER BY d.target, d.title, d.id) AS rank,
+       d.id, d.title, d.target, CAST(d.target - DATE '2026-01-05' AS INTEGER) AS days_until,
+       d.recurring_yearly, m.name AS member_name
+FROM d LEFT JOIN family_members m ON m.id = d.family_member_id AND m.user_id = d.user_id
+WHERE d.target BETWEEN DATE '2026-01-05' AND DATE '2026-02-04'
+"""
+
+GET_MEAL_PLAN_SQL = f"""
+SELECT p.user_id,
+       row_number() OVER (PARTITION BY p.user_id ORDER BY coalesce(list_position({_DAYS}, p.day_of_week), 8),
+                          coalesce(list_position({_MEALS}, p.meal_type), 5), p.id) AS rank,
+       p.id, p.day_of_week, p.meal_type, coalesce(r.name, p.custom_meal, 'TBD') AS meal, p.servings, p.notes
+FROM meal_plans p LEFT JOIN recipes r ON r.id = p.recipe_id AND r.user_id = p.user_id
+WHERE p.week_start = DATE '2026-01-05'
+"""
+
+GET_FOLLOW_UPS_DUE_SQL = """
+SELECT c.user_id,
+       row_number() OVER (PARTITION BY c.user_id ORDER BY c.follow_up_date NULLS LAST,
+                          c.last_contacted NULLS FIRST, c.id) AS rank,
+       c.id, c.name, c.company, c.follow_up_date, c.last_contacted
+FROM professional_contacts c
+WHERE c.follow_up_date <= DATE '2026-01-12'
+   OR EXISTS (SELECT 1 FROM contact_interactions i
+              WHERE i.user_id = c.user_id AND i.contact_id = c.id AND i.follow_up_needed)
+"""
+
+
+def _request_args_sql(tool: str, keys: list[str]) -> str:
+    picks = ",\n       ".join(
+        f"CASE WHEN json_type(arguments, '$.{k}') = 'VARCHAR' THEN nullif(json_extract_string(arguments, '$.{k}'), '')"
+        f" END AS f_{k}" for k in keys)
+    return f"""
+WITH r AS (
+  SELECT DISTINCT a.request_id, u.id AS user_id, a.arguments
+  FROM api_requests a JOIN mcp_users u ON u.oidc_subject = a.oidc_subject
+  WHERE a.tool = '{tool}'
+    AND CASE WHEN json_valid(a.arguments) THEN json_type(a.arguments) END = 'OBJECT'),
+p AS (SELECT request_id, user_id,
+       {picks}
+      FROM r)"""
+
+
+def _like(col: str, term: str) -> str:
+    return f"coalesce({col} ILIKE '%' || {term} || '%' ESCAPE '\\', false)"
+
+
+SEARCH_CONTACTS_SQL = _request_args_sql("search_contacts", ["query", "company", "tag"]) + f"""
+SELECT p.request_id, row_number() OVER (PARTITION BY p.request_id ORDER BY c.name, c.id) AS rank,
+       c.id, c.name, c.company, c.title, c.email
+FROM p JOIN professional_contacts c ON c.user_id = p.user_id
+WHERE (p.f_query IS NULL OR {_like('c.name', 'p.f_query')} OR {_like('c.company', 'p.f_query')}
+       OR {_like('c.notes', 'p.f_query')})
+  AND (p.f_company IS NULL OR {_like('c.company', 'p.f_company')})
+  AND (p.f_tag IS NULL OR coalesce(list_contains(c.tags, p.f_tag), false))
+"""
+
+SEARCH_RECIPES_SQL = _request_args_sql("search_recipes", ["query", "cuisine", "tag", "ingredient"]) + f"""
+SELECT p.request_id, row_number() OVER (PARTITION BY p.request_id ORDER BY c.name, c.id) AS rank,
+       c.id, c.name, c.cuisine
+FROM p JOIN recipes c ON c.user_id = p.user_id
+WHERE (p.f_query IS NULL OR {_like('c.name', 'p.f_query')} OR {_like('c.notes', 'p.f_query')})
+  AND (p.f_cuisine IS NULL OR {_like('c.cuisine', 'p.f_cuisine')})
+  AND (p.f_tag IS NULL OR coalesce(list_contains(c.tags, p.f_tag), false))
+  AND (p.f_ingredient IS NULL OR {_like('c.ingredients', 'p.f_ingredient')})
+"""
