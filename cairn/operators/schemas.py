@@ -10,12 +10,7 @@ type; string formats (date, email, uri, uuid) are not asserted.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from cairn.functions import json as J
+from pyspark.sql import DataFrame
 
 SCHEMA_VERSION = "1.0.0"
 
@@ -61,53 +56,95 @@ PAYLOAD_FIELDS: dict[str, dict[str, tuple]] = {
 RECORD_TYPES = list(PAYLOAD_FIELDS)
 
 
-def _all(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conds, F.lit(True))
+def _fields() -> dict[str, tuple]:
+    """Every field name of any schema with the kinds it takes."""
+    names: dict[str, set] = {}
+    for fields in PAYLOAD_FIELDS.values():
+        for name, spec in fields.items():
+            names.setdefault(name, set()).add(spec[0])
+    return {n: tuple(sorted(k)) for n, k in names.items()}
+
+
+def _q(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _closed(v: Column, allowed: list[str]) -> Column:
-    keys = J.object_keys(v)
-    return F.coalesce(F.size(F.array_except(keys, F.array(*[F.lit(k) for k in allowed]))) == 0, F.lit(False))
+def _numeric_sql(k: str) -> str:
+    return f"({k} IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT') OR startswith({k}, 'DECIMAL'))"
 
 
-def _fits(value: Column, spec: tuple) -> Column:
+def _field_ok_sql(name: str, spec: tuple) -> str:
+    k = f"_k_{name}"
     kind = spec[0]
     if kind == "str":
-        return J.is_string(value)
+        return f"{k} = 'STRING'"
     if kind == "str+":
-        return J.is_string(value) & (J.as_string(value) != "")
+        return f"({k} = 'STRING' AND _s_{name} <> '')"
     if kind == "enum":
-        return J.is_string(value) & J.as_string(value).isin(spec[2])
+        return f"({k} = 'STRING' AND _s_{name} IN ({', '.join(_q(x) for x in spec[2])}))"
     if kind == "bool":
-        return J.is_boolean(value)
+        return f"{k} = 'BOOLEAN'"
     if kind == "strs":
-        elements = F.try_variant_get(value, "$", "array<variant>")
-        return J.is_array(value) & F.coalesce(F.forall(elements, lambda x: J.is_string(x)), F.lit(False))
+        return f"(startswith({k}, 'ARRAY') AND _a_{name})"
     if kind.startswith("int>="):
-        low = int(kind[5:])
-        d = J.as_double(value)
-        return J.is_number(value) & (d == F.floor(d)) & (d >= low)
+        return f"({_numeric_sql(k)} AND _d_{name} = floor(_d_{name}) AND _d_{name} >= {int(kind[5:])})"
     if kind == "ref":
-        sub = {"entry_id": ("str", False), "external_id": ("str", False)}
-        return J.is_object(value) & _closed(value, list(sub)) & _all(
-            [F.coalesce(J.field(value, k).isNull() | _fits(J.field(value, k), s), F.lit(False)) for k, s in sub.items()])
+        return f"_r_{name}"
     raise ValueError(kind)
 
 
-def payload_conforms(record_type: str, v: Column) -> Column:
-    """True when VARIANT ``v`` is an object meeting the schema of ``record_type``."""
-    fields = PAYLOAD_FIELDS[record_type]
-    checks = [J.is_object(v), _closed(v, list(fields))]
+def _type_ok_sql(fields: dict[str, tuple]) -> str:
+    present = " + ".join(f"CASE WHEN _k_{n} IS NOT NULL THEN 1 ELSE 0 END" for n in fields)
+    checks = [f"({present}) = _pkeys"]
     for name, spec in fields.items():
-        value = J.field(v, name)
-        ok = _fits(value, spec)
-        checks.append(F.coalesce(ok, F.lit(False)) if spec[1] else F.coalesce(value.isNull() | ok, F.lit(False)))
-    return F.coalesce(_all(checks), F.lit(False))
-
-
-def conforms(record_type: Column, v: Column) -> Column:
-    """Payload check dispatched on a record-type column; unknown types give false."""
-    branch = F.when(F.lit(False), F.lit(False))
-    for rt in RECORD_TYPES:
-        branch = branch.when(record_type == rt, payload_conforms(rt, v))
-    return F.coalesce(branch.otherwise(F.lit(False)), F.lit(False))
+        ok = f"coalesce({_field_ok_sql(name, spec)}, false)"
+        checks.append(ok if spec[1] else f"(_k_{name} IS NULL OR {ok})")
+    return " AND ".join(checks)
+
+
+def with_payload_check(df: DataFrame, record_type: str, payload: str, out: str = "payload_ok") -> DataFrame:
+    """Adds boolean ``out``: the payload text is a JSON object meeting its record type's schema.
+
+    The payload is parsed once and each field's JSON type is read once, in
+    narrow projections, so every record type's rule is a small expression
+    over shared columns. The rules are written as SQL text so the whole check
+    is built in a few calls, whatever the number of fields.
+    """
+    kinds = _fields()
+    staged = df.selectExpr("*", f"try_parse_json(`{payload}`) AS _pv",
+                           f"size(json_object_keys(`{payload}`)) AS _pkeys")
+    exprs = ["coalesce(startswith(schema_of_variant(_pv), 'OBJECT'), false) AS _pobj"]
+    helper = ["_pv", "_pkeys", "_pobj"]
+    for name, ks in kinds.items():
+        path = _q(f"$['{name}']")
+        raw = f"variant_get(_pv, {path}, 'variant')"
+        owners = ", ".join(_q(rt) for rt, fields in PAYLOAD_FIELDS.items() if name in fields)
+        exprs.append(f"CASE WHEN `{record_type}` IN ({owners}) THEN schema_of_variant({raw}) END AS _k_{name}")
+        helper.append(f"_k_{name}")
+        if {"str+", "enum"} & set(ks):
+            exprs.append(f"try_variant_get(_pv, {path}, 'string') AS _s_{name}")
+            helper.append(f"_s_{name}")
+        if any(k.startswith("int>=") for k in ks):
+            exprs.append(f"try_variant_get(_pv, {path}, 'double') AS _d_{name}")
+            helper.append(f"_d_{name}")
+        if "strs" in ks:
+            exprs.append(f"forall(try_variant_get(_pv, {path}, 'array<variant>'), "
+                         f"x -> coalesce(schema_of_variant(x) = 'STRING', false)) AS _a_{name}")
+            helper.append(f"_a_{name}")
+        if "ref" in ks:
+            sub = f"variant_get(_pv, {path}, 'variant')"
+            keys = f"json_object_keys(to_json({sub}))"
+            exprs.append(
+                f"CASE WHEN startswith(schema_of_variant({sub}), 'OBJECT') THEN "
+                f"coalesce(size(array_except({keys}, array('entry_id', 'external_id'))) = 0, false) AND "
+                f"coalesce(variant_get({sub}, '$.entry_id', 'variant') IS NULL OR "
+                f"schema_of_variant(variant_get({sub}, '$.entry_id', 'variant')) = 'STRING', false) AND "
+                f"coalesce(variant_get({sub}, '$.external_id', 'variant') IS NULL OR "
+                f"schema_of_variant(variant_get({sub}, '$.external_id', 'variant')) = 'STRING', false) END "
+                f"AS _r_{name}")
+            helper.append(f"_r_{name}")
+    staged = staged.selectExpr("*", *exprs)
+    cases = " ".join(f"WHEN `{record_type}` = {_q(rt)} THEN {_type_ok_sql(fields)}"
+                     for rt, fields in PAYLOAD_FIELDS.items())
+    ok = f"coalesce(_pobj AND CASE {cases} ELSE false END, false) AS `{out}`"
+    return staged.selectExpr("*", ok).drop(*helper)
