@@ -53,7 +53,10 @@ def _recentre(points: DataFrame, assignment: DataFrame) -> DataFrame:
 
 
 def build_search_cells(entries: DataFrame, cell_size: int = CELL_SIZE, rounds: int = ROUNDS) -> DataFrame:
-    """user_id, cell, centroid, size: each tenant's cells of similar vectors."""
+    """user_id, cell, centroid, size: each tenant's cells of similar vectors.
+
+    ``size`` counts the members assigned in the last round, before its centroids moved.
+    """
     points = embedded(entries)
     counts = points.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     n_cells = counts.select("user_id", F.greatest(F.lit(1), F.ceil(F.col("n") / cell_size)).cast("int")
@@ -63,28 +66,32 @@ def build_search_cells(entries: DataFrame, cell_size: int = CELL_SIZE, rounds: i
              .where(F.col("r") <= F.col("n_cells"))
              .select("user_id", (F.col("r") - 1).cast("int").alias("cell"), _normalise(F.col("vec")).alias("centroid")))
     centroids = seeds.where(F.col("centroid").isNotNull())
-    for _ in range(rounds):
-        assignment = _nearest(points, centroids, 1)
+    sizes = None
+    for _ in range(max(1, rounds)):
+        assignment = _nearest(points, centroids, 1).checkpoint(eager=True)
+        sizes = (assignment.join(points.select("id", "user_id"), "id")
+                 .groupBy("user_id", "cell").agg(F.count(F.lit(1)).alias("size")))
         moved = _recentre(points, assignment)
         centroids = (centroids.join(moved.withColumnRenamed("centroid", "moved"), ["user_id", "cell"], "left")
                      .select("user_id", "cell", F.coalesce(_normalise(F.col("moved")), F.col("centroid"))
                              .alias("centroid")))
-        # Each round's centroids are small; cutting lineage keeps the plan from growing per round.
-        centroids = centroids.checkpoint(eager=True)
-    assignment = _nearest(points, centroids, 1).where(F.col("rank") == 1)
-    sizes = points.join(assignment, "id").groupBy("user_id", "cell").agg(F.count(F.lit(1)).alias("size"))
     return centroids.join(sizes, ["user_id", "cell"], "left").select(
         "user_id", "cell", "centroid", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"))
 
 
 def search_approx(entries: DataFrame, cells: DataFrame, n_probe: int = 4, threshold: float = 0.5,
                   k: int = 10) -> DataFrame:
-    """Like related_entries, but each entry is scored only against the entries of its ``n_probe`` nearest cells."""
+    """Like related_entries, but each entry is scored only against the entries of its ``n_probe`` nearest cells.
+
+    Each entry lives in its nearest cell (rank 1 of the probe list), so one
+    nearest-centroid search gives both where an entry is stored and where it looks.
+    """
     points = embedded(entries)
-    home = _nearest(points, cells, 1).where(F.col("rank") == 1).select("id", "cell")
-    probes = _nearest(points, cells, n_probe).select("id", "cell")
-    queries = points.join(probes, "id").select("user_id", "cell", F.col("id").alias("qid"), F.col("vec").alias("qvec"),
-                                               F.lit(float(threshold)).alias("threshold"), F.lit(int(k)).alias("k"))
+    probes = _nearest(points, cells, n_probe)
+    home = probes.where(F.col("rank") == 1).select("id", "cell")
+    queries = points.join(probes.select("id", "cell"), "id").select(
+        "user_id", "cell", F.col("id").alias("qid"), F.col("vec").alias("qvec"),
+        F.lit(float(threshold)).alias("threshold"), F.lit(int(k)).alias("k"))
     cands = points.join(home, "id").select("user_id", "cell", F.col("id").alias("cid"), F.col("vec").alias("cvec"))
     hits = cosine_topk(queries, cands, ["user_id", "cell"], exclude_self=True)
     kinds = points.select(F.col("id").alias("cid"), F.col("record_type").alias("related_record_type"))

@@ -48,13 +48,14 @@ def log_maintenance(tasks: DataFrame, completions: DataFrame) -> DataFrame:
         F.max_by(F.struct("completed_date", "created_at"), "seq").alias("last"))
     j = tasks.join(last, tasks["id"] == last["task_id"], "left")
     done = F.col("last").isNotNull()
-    return j.select(
-        "id", "user_id", "name", "frequency_days",
-        F.when(done, F.col("last.completed_date")).otherwise(F.col("last_completed")).alias("last_completed"),
-        F.when(done, F.when(F.col("frequency_days").isNotNull(),
-                            F.date_add(F.col("last.completed_date"), F.col("frequency_days"))))
-         .otherwise(F.col("next_due")).alias("next_due"),
-        F.when(done, F.col("last.created_at")).otherwise(F.col("updated_at")).alias("updated_at"))
+    changed = {
+        "last_completed": F.when(done, F.col("last.completed_date")).otherwise(F.col("last_completed")),
+        "next_due": F.when(done, F.when(F.col("frequency_days").isNotNull(),
+                                        F.date_add(F.col("last.completed_date"), F.col("frequency_days"))))
+                     .otherwise(F.col("next_due")),
+        "updated_at": F.when(done, F.col("last.created_at")).otherwise(F.col("updated_at")),
+    }
+    return j.select(*[changed[c].alias(c) if c in changed else tasks[c] for c in tasks.columns])
 
 
 def search_maintenance_history(requests: DataFrame, logs: DataFrame, tasks: DataFrame) -> DataFrame:

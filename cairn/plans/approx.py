@@ -18,4 +18,5 @@ def search_approx(spark: SparkSession, base: str, n_probe: int = 4) -> DataFrame
     ensure_checkpoint_dir(spark)
     entries = Tables(spark, base).entries
     cells = AP.build_search_cells(entries).checkpoint(eager=True)
-    return AP.search_approx(entries, cells, n_probe=n_probe)
+    probes = AP.search_approx(entries, cells, n_probe=n_probe)
+    return probes

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cairn.operators import integrity as IG
 from cairn.operators import loads as LD
 from cairn.operators import migrate as MG
+from cairn.session import ensure_checkpoint_dir
 from cairn.sources.tables import Tables
 
 DOMAIN_TABLES = ["mcp_users", "recipes", "meal_plans", "family_members", "activities", "important_dates",
@@ -19,9 +20,10 @@ MIGRATE_COLUMNS = MG.ENTRY_COLUMNS
 
 def job_tables(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(companies, postings, applications) as rows built from the accepted job-search calls."""
-    companies = LD.load_companies(t.api_requests, t.mcp_users)
-    postings = LD.load_postings(t.api_requests, t.mcp_users, companies)
-    apps = LD.load_applications(t.api_requests, t.mcp_users, postings)
+    ensure_checkpoint_dir(t.spark)
+    companies = LD.load_companies(t.api_requests, t.mcp_users).checkpoint(eager=True)
+    postings = LD.load_postings(t.api_requests, t.mcp_users, companies).checkpoint(eager=True)
+    apps = LD.load_applications(t.api_requests, t.mcp_users, postings).checkpoint(eager=True)
 
     def rows(loaded: DataFrame) -> DataFrame:
         return (LD.accepted_rows(loaded).withColumn("created_at", F.col("received_at"))

@@ -16,6 +16,7 @@ from cairn.operators import jobsearch as JS
 from cairn.operators import loads as LD
 from cairn.operators import maintenance as MT
 from cairn.operators import meals as ML
+from cairn.session import ensure_checkpoint_dir
 from cairn.sources.requests import calls
 from cairn.sources.tables import Tables
 
@@ -163,7 +164,8 @@ def _completions(t: Tables) -> DataFrame:
 
 def log_maintenance(spark, base):
     t = Tables(spark, base)
-    return MT.log_maintenance(t.maintenance_tasks, _completions(t))
+    return MT.log_maintenance(t.maintenance_tasks, _completions(t)).select(
+        "id", "user_id", "name", "frequency_days", "last_completed", "next_due", "updated_at")
 
 
 def search_maintenance_history(spark, base):
@@ -202,14 +204,16 @@ def get_follow_ups_due(spark, base, today: str = TODAY, days: int = 7):
 def log_interaction(spark, base):
     t = Tables(spark, base)
     parsed = CRM.parse_interactions(calls(t.api_requests, t.mcp_users, "log_interaction"), t.professional_contacts)
-    return CRM.log_interaction(t.professional_contacts, t.contact_interactions, parsed)
+    return CRM.log_interaction(t.professional_contacts, t.contact_interactions, parsed).select(
+        "id", "user_id", "name", "last_contacted", "updated_at", "interaction_count")
 
 
 def link_thought_to_contact(spark, base):
     t = Tables(spark, base)
     links = CRM.parse_links(calls(t.api_requests, t.mcp_users, "link_thought_to_contact"), t.professional_contacts,
                             t.thoughts)
-    return CRM.link_thought_to_contact(t.professional_contacts, t.thoughts, links)
+    return CRM.link_thought_to_contact(t.professional_contacts, t.thoughts, links).select(
+        "id", "user_id", "notes", "updated_at")
 
 
 def get_contact_history(spark, base):
@@ -221,13 +225,19 @@ def get_contact_history(spark, base):
 # --- job search -----------------------------------------------------------------
 
 def _job_tables(t: Tables) -> tuple[DataFrame, DataFrame]:
-    """(applications, interviews after feedback) built from the request log."""
-    companies = LD.load_companies(t.api_requests, t.mcp_users)
-    postings = LD.load_postings(t.api_requests, t.mcp_users, companies)
-    apps_loaded = LD.load_applications(t.api_requests, t.mcp_users, postings)
+    """(applications, interviews after feedback) built from the request log.
+
+    Each table of the chain (companies → postings → applications → interviews)
+    is checkpointed once, so later steps read it instead of replaying the chain.
+    """
+    ensure_checkpoint_dir(t.spark)
+    companies = LD.load_companies(t.api_requests, t.mcp_users).checkpoint(eager=True)
+    postings = LD.load_postings(t.api_requests, t.mcp_users, companies).checkpoint(eager=True)
+    apps_loaded = LD.load_applications(t.api_requests, t.mcp_users, postings).checkpoint(eager=True)
     interviews = JS.interviews_table(LD.load_interviews(t.api_requests, t.mcp_users, apps_loaded))
     notes = JS.parse_interview_notes(calls(t.api_requests, t.mcp_users, "log_interview_notes"), interviews)
-    return JS.applications_table(apps_loaded), JS.log_interview_notes(interviews, notes)
+    done = JS.log_interview_notes(interviews, notes).checkpoint(eager=True)
+    return JS.applications_table(apps_loaded), done
 
 
 def log_interview_notes(spark, base):
