@@ -13,9 +13,10 @@ A tenant small enough for one cell is searched exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cairn.operators.ranking import rank_within
 from cairn.operators.similarity import cosine_topk
 
 CELL_SIZE = 128
@@ -61,9 +62,9 @@ def build_search_cells(entries: DataFrame, cell_size: int = CELL_SIZE, rounds: i
     counts = points.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     n_cells = counts.select("user_id", F.greatest(F.lit(1), F.ceil(F.col("n") / cell_size)).cast("int")
                             .alias("n_cells"))
-    w = Window.partitionBy("user_id").orderBy(F.xxhash64("id"), "id")
-    seeds = (points.join(n_cells, "user_id").withColumn("r", F.row_number().over(w))
-             .where(F.col("r") <= F.col("n_cells"))
+    ranked = rank_within(points.join(n_cells, "user_id"), ["user_id"], [F.xxhash64("id").asc(), F.col("id").asc()],
+                         "r")
+    seeds = (ranked.where(F.col("r") <= F.col("n_cells"))
              .select("user_id", (F.col("r") - 1).cast("int").alias("cell"), _normalise(F.col("vec")).alias("centroid")))
     centroids = seeds.where(F.col("centroid").isNotNull())
     sizes = None

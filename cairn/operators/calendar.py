@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.functions import json as J
 from cairn.functions.dates import date_lit
 from cairn.functions.text import contains_ci
 from cairn.operators.lookup import own_parent, ranked_matches
+from cairn.operators.ranking import rank_within
 
 # Weekday names as stored, Monday first; a recurring activity's offset in its week.
 WEEKDAYS = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
@@ -26,10 +27,9 @@ def get_week_schedule(activities: DataFrame, members: DataFrame, week_start: str
     occ = activities.withColumn("occurs_on", F.coalesce(once, weekly)).where(F.col("occurs_on").isNotNull())
     occ = own_parent(occ, members, "family_member_id", {"name": "member_name"})
     occ = occ.withColumn("member_name", F.coalesce("member_name", F.lit("Family")))
-    w = Window.partitionBy("user_id").orderBy(
-        "occurs_on", F.col("day_of_week").isNull().asc(), F.col("start_time").asc_nulls_last(),
-        F.col("title").asc(), F.col("id").asc())
-    return occ.withColumn("rank", F.row_number().over(w).cast("int")).select(
+    order = [F.col("occurs_on").asc(), F.col("day_of_week").isNull().asc(), F.col("start_time").asc_nulls_last(),
+             F.col("title").asc(), F.col("id").asc()]
+    return rank_within(occ, ["user_id"], order).select(
         "user_id", "occurs_on", "id", "title", "start_time", "end_time", "location", "member_name", "rank")
 
 
@@ -57,6 +57,6 @@ def get_upcoming_dates(dates: DataFrame, members: DataFrame, today: str, days: i
     target = F.when(F.col("recurring_yearly"), yearly).otherwise(F.col("event_date"))
     d = dates.withColumn("target", target).where(F.col("target").between(t, F.date_add(t, days)))
     d = own_parent(d, members, "family_member_id", {"name": "member_name"})
-    w = Window.partitionBy("user_id").orderBy("target", "title", "id")
-    return d.select("user_id", F.row_number().over(w).cast("int").alias("rank"), "id", "title", "target",
+    d = rank_within(d, ["user_id"], [F.col("target").asc(), F.col("title").asc(), F.col("id").asc()])
+    return d.select("user_id", "rank", "id", "title", "target",
                     F.datediff("target", t).cast("int").alias("days_until"), "recurring_yearly", "member_name")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cairn.functions import json as J
 from cairn.functions.dates import instant_lit
 from cairn.operators.changes import owned_by_tenant, reject_unless, with_reason
+from cairn.operators.ranking import rank_within
 
 
 def interviews_table(loaded: DataFrame) -> DataFrame:
@@ -74,9 +75,9 @@ def get_upcoming_interviews(interviews: DataFrame, applications: DataFrame, as_o
     up = _upcoming(interviews, as_of, days)
     apps = applications.select(F.col("id").alias("application_id"), "user_id", "job_title", "company_name")
     j = up.join(apps, ["application_id", "user_id"], "inner")
-    w = Window.partitionBy("user_id").orderBy("scheduled_at", "id")
-    return j.select("user_id", F.row_number().over(w).cast("int").alias("rank"), F.col("id").alias("interview_id"),
-                    "scheduled_at", "interview_type", "duration_minutes", "job_title", "company_name")
+    j = rank_within(j, ["user_id"], [F.col("scheduled_at").asc(), F.col("id").asc()])
+    return j.select("user_id", "rank", F.col("id").alias("interview_id"), "scheduled_at", "interview_type",
+                    "duration_minutes", "job_title", "company_name")
 
 
 def recent_applications(applications: DataFrame, k: int = 5) -> DataFrame:

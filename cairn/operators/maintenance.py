@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.functions import json as J
@@ -10,14 +10,15 @@ from cairn.functions.dates import date_lit, parse_date, utc_date
 from cairn.functions.text import contains_ci
 from cairn.operators.changes import owned_by_tenant, reject_unless, with_reason
 from cairn.operators.lookup import ranked_matches
+from cairn.operators.ranking import rank_within
 
 
 def get_upcoming_maintenance(tasks: DataFrame, today: str, days: int = 30) -> DataFrame:
     """Tasks due within ``days`` of ``today``, overdue ones included; NULL due dates never."""
     due = tasks.where(F.col("next_due").isNotNull() & (F.col("next_due") <= F.date_add(date_lit(today), days)))
-    w = Window.partitionBy("user_id").orderBy("next_due", "id")
-    return due.select("user_id", F.row_number().over(w).cast("int").alias("rank"), "id", "name", "category",
-                      "location", "next_due", "last_completed", "frequency_days")
+    due = rank_within(due, ["user_id"], [F.col("next_due").asc(), F.col("id").asc()])
+    return due.select("user_id", "rank", "id", "name", "category", "location", "next_due", "last_completed",
+                      "frequency_days")
 
 
 def parse_completions(changes: DataFrame, tasks: DataFrame) -> DataFrame:
