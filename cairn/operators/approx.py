@@ -2,7 +2,7 @@
 
 ``build_search_cells`` groups each tenant's embedded entries into cells of
 similar vectors with a few rounds of spherical k-means: seeds are the
-entries with the smallest id hashes, and every round assigns each entry to
+entries with the smallest id hash in each hash bucket of the tenant, and every round assigns each entry to
 its most similar centroid (a top-1 cosine search) and re-averages the
 members with a map-side-combined sum per (tenant, cell, dimension).
 ``search_approx`` then scores each entry only against the entries of the
@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.operators.ranking import rank_within
 from cairn.operators.similarity import cosine_topk
 
 CELL_SIZE = 128
@@ -62,10 +61,12 @@ def build_search_cells(entries: DataFrame, cell_size: int = CELL_SIZE, rounds: i
     counts = points.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     n_cells = counts.select("user_id", F.greatest(F.lit(1), F.ceil(F.col("n") / cell_size)).cast("int")
                             .alias("n_cells"))
-    ranked = rank_within(points.join(n_cells, "user_id"), ["user_id"], [F.xxhash64("id").asc(), F.col("id").asc()],
-                         "r")
-    seeds = (ranked.where(F.col("r") <= F.col("n_cells"))
-             .select("user_id", (F.col("r") - 1).cast("int").alias("cell"), _normalise(F.col("vec")).alias("centroid")))
+    # One seed per hash bucket of the tenant: the bucket member with the smallest hash (map-side combined).
+    h = F.xxhash64("id")
+    seeds = (points.join(n_cells, "user_id")
+             .groupBy("user_id", F.pmod(h, F.col("n_cells")).cast("int").alias("cell"))
+             .agg(F.min_by("vec", F.struct(h, F.col("id"))).alias("vec"))
+             .select("user_id", "cell", _normalise(F.col("vec")).alias("centroid")))
     centroids = seeds.where(F.col("centroid").isNotNull())
     sizes = None
     for _ in range(max(1, rounds)):
