@@ -1,0 +1,30 @@
+"""Writing results: next table versions, appended rows and rejected calls.
+
+Parquet tables have no UPDATE or DELETE, so every change job returns the
+table's next snapshot and the caller writes it to a new path; readers
+switch to it only once it is complete (``_SUCCESS`` present).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def write_snapshot(snapshot: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Writes a whole next version of a table to ``path`` (a fresh folder per version)."""
+    writer = snapshot.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def append_rows(rows: DataFrame, path: str) -> None:
+    """Appends accepted rows (new log entries, new interactions) to an existing table."""
+    rows.write.mode("append").parquet(path)
+
+
+def write_rejects(parsed: DataFrame, path: str) -> None:
+    """Keeps rejected calls with their reason for review: request_id, user_id, seq, reason."""
+    parsed.where(F.col("reason").isNotNull()).select("request_id", "user_id", "seq", "reason").write.mode(
+        "append").parquet(path)
