@@ -32,6 +32,11 @@ def small():
     return sf("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large():
+    return sf("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def tiny():
     return sf("sf0.001")
