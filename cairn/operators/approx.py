@@ -69,7 +69,7 @@ def build_search_cells(entries: DataFrame, cell_size: int = CELL_SIZE, rounds: i
              .select("user_id", "cell", _normalise(F.col("vec")).alias("centroid")))
     centroids = seeds.where(F.col("centroid").isNotNull())
     sizes = None
-    for _ in range(max(1, rounds)):
+    for _ in range(rounds):
         assignment = _nearest(points, centroids, 1).checkpoint(eager=True)
         sizes = (assignment.join(points.select("id", "user_id"), "id")
                  .groupBy("user_id", "cell").agg(F.count(F.lit(1)).alias("size")))
@@ -77,6 +77,8 @@ def build_search_cells(entries: DataFrame, cell_size: int = CELL_SIZE, rounds: i
         centroids = (centroids.join(moved.withColumnRenamed("centroid", "moved"), ["user_id", "cell"], "left")
                      .select("user_id", "cell", F.coalesce(_normalise(F.col("moved")), F.col("centroid"))
                              .alias("centroid")))
+    if sizes is None:
+        return centroids.select("user_id", "cell", "centroid", F.lit(None).cast("bigint").alias("size"))
     return centroids.join(sizes, ["user_id", "cell"], "left").select(
         "user_id", "cell", "centroid", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"))
 

@@ -87,9 +87,22 @@ def _value_and_failure(a: J.Args, f: Field) -> tuple[Column, Column | None]:
     raise ValueError(k)
 
 
-def parse_calls(requests: DataFrame, users: DataFrame, spec: LoadSpec) -> DataFrame:
-    """Every distinct call of the tool with its cleaned fields and the first rejection reason."""
-    c = calls(requests, users, spec.tool, known_tenant=False, object_args=False)
+def prepared_calls(requests: DataFrame, users: DataFrame, tools: list[str]) -> DataFrame:
+    """Distinct calls of several insert tools, resolved once, for loaders that feed each other."""
+    return calls(requests, users, tools, known_tenant=False, object_args=False)
+
+
+def parse_calls(requests: DataFrame, users: DataFrame, spec: LoadSpec,
+                prepared: DataFrame | None = None) -> DataFrame:
+    """Every distinct call of the tool with its cleaned fields and the first rejection reason.
+
+    ``prepared`` (from :func:`prepared_calls`) saves re-reading the log when
+    several loaders run together.
+    """
+    if prepared is not None:
+        c = prepared.where(F.col("tool") == spec.tool)
+    else:
+        c = calls(requests, users, spec.tool, known_tenant=False, object_args=False)
     a = J.Args(F.col("args"))
     values, reason = [], (F.when(F.col("user_id").isNull(), F.lit("unknown subject"))
                           .when(~F.col("args_ok"), F.lit("arguments are not a JSON object")))
@@ -236,24 +249,30 @@ def load_opportunities(requests: DataFrame, users: DataFrame, contacts: DataFram
                                earlier_only=False), spec)
 
 
-def load_companies(requests: DataFrame, users: DataFrame) -> DataFrame:
-    return load_simple(requests, users, "add_company")
+JOB_SEARCH_TOOLS = ["add_company", "add_job_posting", "submit_application", "schedule_interview"]
+
 
+def load_companies(requests: DataFrame, users: DataFrame, prepared: DataFrame | None = None) -> DataFrame:
+    spec = SPECS["add_company"]
+    return finish(parse_calls(requests, users, spec, prepared), spec)
 
-def load_postings(requests: DataFrame, users: DataFrame, companies: DataFrame | None = None) -> DataFrame:
+
+def load_postings(requests: DataFrame, users: DataFrame, companies: DataFrame | None = None,
+                  prepared: DataFrame | None = None) -> DataFrame:
     spec = SPECS["add_job_posting"]
-    companies = companies if companies is not None else load_companies(requests, users)
-    df = parse_calls(requests, users, spec)
+    companies = companies if companies is not None else load_companies(requests, users, prepared)
+    df = parse_calls(requests, users, spec, prepared)
     df = check_parent(df, "company_id", _loaded_parents(companies), "unknown company", optional=False)
     names = companies.where("accepted").select(F.col("request_id").alias("company_id"),
                                                F.col("name").alias("company_name"))
     return finish(df.join(names, "company_id", "left"), spec, ["company_name"])
 
 
-def load_applications(requests: DataFrame, users: DataFrame, postings: DataFrame | None = None) -> DataFrame:
+def load_applications(requests: DataFrame, users: DataFrame, postings: DataFrame | None = None,
+                      prepared: DataFrame | None = None) -> DataFrame:
     spec = SPECS["submit_application"]
-    postings = postings if postings is not None else load_postings(requests, users)
-    df = parse_calls(requests, users, spec)
+    postings = postings if postings is not None else load_postings(requests, users, prepared=prepared)
+    df = parse_calls(requests, users, spec, prepared)
     df = df.withColumn("applied_date", F.coalesce("applied_date", utc_date(F.col("received_at"))))
     df = check_parent(df, "job_posting_id", _loaded_parents(postings), "unknown job posting", optional=False)
     info = postings.where("accepted").select(F.col("request_id").alias("job_posting_id"),
@@ -261,9 +280,11 @@ def load_applications(requests: DataFrame, users: DataFrame, postings: DataFrame
     return finish(df.join(info, "job_posting_id", "left"), spec, ["job_title", "company_name"])
 
 
-def load_interviews(requests: DataFrame, users: DataFrame, applications: DataFrame | None = None) -> DataFrame:
+def load_interviews(requests: DataFrame, users: DataFrame, applications: DataFrame | None = None,
+                    prepared: DataFrame | None = None) -> DataFrame:
     spec = SPECS["schedule_interview"]
-    applications = applications if applications is not None else load_applications(requests, users)
-    df = parse_calls(requests, users, spec)
+    applications = applications if applications is not None else load_applications(requests, users,
+                                                                                    prepared=prepared)
+    df = parse_calls(requests, users, spec, prepared)
     df = check_parent(df, "application_id", _loaded_parents(applications), "unknown application", optional=False)
     return finish(df.withColumn("status", F.lit("scheduled")), spec, ["status"])

@@ -21,9 +21,11 @@ MIGRATE_COLUMNS = MG.ENTRY_COLUMNS
 def job_tables(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(companies, postings, applications) as rows built from the accepted job-search calls."""
     ensure_checkpoint_dir(t.spark)
-    companies = LD.load_companies(t.api_requests, t.mcp_users).checkpoint(eager=True)
-    postings = LD.load_postings(t.api_requests, t.mcp_users, companies).checkpoint(eager=True)
-    apps = LD.load_applications(t.api_requests, t.mcp_users, postings).checkpoint(eager=True)
+    req, users = t.api_requests, t.mcp_users
+    prepared = LD.prepared_calls(req, users, LD.JOB_SEARCH_TOOLS[:3]).checkpoint(eager=True)
+    companies = LD.load_companies(req, users, prepared).checkpoint(eager=True)
+    postings = LD.load_postings(req, users, companies, prepared).checkpoint(eager=True)
+    apps = LD.load_applications(req, users, postings, prepared)
 
     def rows(loaded: DataFrame) -> DataFrame:
         return (LD.accepted_rows(loaded).withColumn("created_at", F.col("received_at"))

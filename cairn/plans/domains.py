@@ -231,10 +231,12 @@ def _job_tables(t: Tables) -> tuple[DataFrame, DataFrame]:
     is checkpointed once, so later steps read it instead of replaying the chain.
     """
     ensure_checkpoint_dir(t.spark)
-    companies = LD.load_companies(t.api_requests, t.mcp_users).checkpoint(eager=True)
-    postings = LD.load_postings(t.api_requests, t.mcp_users, companies).checkpoint(eager=True)
-    apps_loaded = LD.load_applications(t.api_requests, t.mcp_users, postings).checkpoint(eager=True)
-    interviews = JS.interviews_table(LD.load_interviews(t.api_requests, t.mcp_users, apps_loaded))
+    req, users = t.api_requests, t.mcp_users
+    prepared = LD.prepared_calls(req, users, LD.JOB_SEARCH_TOOLS).checkpoint(eager=True)
+    companies = LD.load_companies(req, users, prepared)
+    postings = LD.load_postings(req, users, companies, prepared).checkpoint(eager=True)
+    apps_loaded = LD.load_applications(req, users, postings, prepared).checkpoint(eager=True)
+    interviews = JS.interviews_table(LD.load_interviews(req, users, apps_loaded, prepared))
     notes = JS.parse_interview_notes(calls(t.api_requests, t.mcp_users, "log_interview_notes"), interviews)
     done = JS.log_interview_notes(interviews, notes).checkpoint(eager=True)
     return JS.applications_table(apps_loaded), done
