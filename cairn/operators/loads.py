@@ -81,9 +81,8 @@ def _value_and_failure(a: J.Args, f: Field) -> tuple[Column, Column | None]:
         d = a.decimal(f.name)
         return F.when(d.between(1, 5), F.round(d, 1).try_cast("decimal(2,1)")), None
     if k == "money":
-        d = a.decimal(f.name)
-        val = F.round(d, 2).try_cast("decimal(12,2)")
-        return val, (d.isNotNull() & val.isNull())
+        val = F.round(a.decimal(f.name), 2).try_cast("decimal(12,2)")
+        return val, (a.number(f.name).isNotNull() & val.isNull())
     raise ValueError(k)
 
 

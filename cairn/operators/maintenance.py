@@ -13,6 +13,10 @@ from cairn.operators.lookup import ranked_matches
 from cairn.operators.ranking import rank_within
 
 
+# A next due date beyond this many days would leave the calendar range; such a task gets none.
+MAX_FREQUENCY_DAYS = 2_000_000
+
+
 def get_upcoming_maintenance(tasks: DataFrame, today: str, days: int = 30) -> DataFrame:
     """Tasks due within ``days`` of ``today``, overdue ones included; NULL due dates never."""
     due = tasks.where(F.col("next_due").isNotNull() & (F.col("next_due") <= F.date_add(date_lit(today), days)))
@@ -51,7 +55,8 @@ def log_maintenance(tasks: DataFrame, completions: DataFrame) -> DataFrame:
     done = F.col("last").isNotNull()
     changed = {
         "last_completed": F.when(done, F.col("last.completed_date")).otherwise(F.col("last_completed")),
-        "next_due": F.when(done, F.when(F.col("frequency_days").isNotNull(),
+        "next_due": F.when(done, F.when(F.col("frequency_days").isNotNull()
+                                        & (F.col("frequency_days") <= MAX_FREQUENCY_DAYS),
                                         F.date_add(F.col("last.completed_date"), F.col("frequency_days"))))
                      .otherwise(F.col("next_due")),
         "updated_at": F.when(done, F.col("last.created_at")).otherwise(F.col("updated_at")),
