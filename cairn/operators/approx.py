@@ -22,11 +22,17 @@ CELL_SIZE = 128
 ROUNDS = 1
 
 
+# Cells are built per tenant and vector length: vectors of different lengths never match.
+GROUP = ["user_id", "dim"]
+
+
 def embedded(entries: DataFrame) -> DataFrame:
-    """Live entries with a usable vector: user_id, id, record_type, vec."""
-    return entries.where(F.col("deleted_at").isNull() & F.col("embedding").isNotNull()
-                         & (F.size("embedding") > 0)).select("user_id", "id", "record_type",
-                                                             F.col("embedding").alias("vec"))
+    """Live entries with a usable vector (non-empty, finite, non-zero): user_id, dim, id, record_type, vec."""
+    live = entries.where(F.col("deleted_at").isNull() & F.col("embedding").isNotNull()
+                         & (F.size("embedding") > 0))
+    norm2 = F.aggregate(F.col("embedding"), F.lit(0.0).cast("double"), lambda acc, x: acc + x * x)
+    return live.where(norm2 > 0).select("user_id", F.size("embedding").alias("dim"), "id", "record_type",
+                                        F.col("embedding").alias("vec"))
 
 
 def _normalise(vec):
@@ -35,52 +41,52 @@ def _normalise(vec):
 
 
 def _nearest(points: DataFrame, centroids: DataFrame, k: int) -> DataFrame:
-    """For each point, its ``k`` most similar centroids of the same tenant: id, cell, rank."""
-    q = points.select("user_id", F.col("id").alias("qid"), F.col("vec").alias("qvec"),
+    """For each point, its ``k`` most similar centroids of the same tenant and length: id, cell, rank."""
+    q = points.select(*GROUP, F.col("id").alias("qid"), F.col("vec").alias("qvec"),
                       F.lit(-2.0).alias("threshold"), F.lit(k).alias("k"))
-    c = centroids.select("user_id", F.col("cell").cast("string").alias("cid"), F.col("centroid").alias("cvec"))
-    hits = cosine_topk(q, c, ["user_id"])
+    c = centroids.select(*GROUP, F.col("cell").cast("string").alias("cid"), F.col("centroid").alias("cvec"))
+    hits = cosine_topk(q, c, GROUP)
     return hits.select(F.col("qid").alias("id"), F.col("cid").cast("int").alias("cell"), "rank")
 
 
 def _recentre(points: DataFrame, assignment: DataFrame) -> DataFrame:
     members = points.join(assignment.where(F.col("rank") == 1).select("id", "cell"), "id", "inner")
-    exploded = members.select("user_id", "cell", F.posexplode(_normalise(F.col("vec"))).alias("pos", "x"))
-    sums = exploded.groupBy("user_id", "cell", "pos").agg(F.sum("x").alias("x"))
-    return sums.groupBy("user_id", "cell").agg(
+    exploded = members.select(*GROUP, "cell", F.posexplode(_normalise(F.col("vec"))).alias("pos", "x"))
+    sums = exploded.groupBy(*GROUP, "cell", "pos").agg(F.sum("x").alias("x"))
+    return sums.groupBy(*GROUP, "cell").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("pos", "x"))), lambda s: s["x"].cast("float"))
         .alias("centroid"))
 
 
 def build_search_cells(entries: DataFrame, cell_size: int = CELL_SIZE, rounds: int = ROUNDS) -> DataFrame:
-    """user_id, cell, centroid, size: each tenant's cells of similar vectors.
+    """user_id, dim, cell, centroid, size: each tenant's cells of similar vectors (per vector length).
 
     ``size`` counts the members assigned in the last round, before its centroids moved.
     """
     points = embedded(entries)
-    counts = points.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    n_cells = counts.select("user_id", F.greatest(F.lit(1), F.ceil(F.col("n") / cell_size)).cast("int")
+    counts = points.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n"))
+    n_cells = counts.select(*GROUP, F.greatest(F.lit(1), F.ceil(F.col("n") / cell_size)).cast("int")
                             .alias("n_cells"))
     # One seed per hash bucket of the tenant: the bucket member with the smallest hash (map-side combined).
     h = F.xxhash64("id")
-    seeds = (points.join(n_cells, "user_id")
-             .groupBy("user_id", F.pmod(h, F.col("n_cells")).cast("int").alias("cell"))
+    seeds = (points.join(n_cells, GROUP)
+             .groupBy(*GROUP, F.pmod(h, F.col("n_cells")).cast("int").alias("cell"))
              .agg(F.min_by("vec", F.struct(h, F.col("id"))).alias("vec"))
-             .select("user_id", "cell", _normalise(F.col("vec")).alias("centroid")))
+             .select(*GROUP, "cell", _normalise(F.col("vec")).alias("centroid")))
     centroids = seeds.where(F.col("centroid").isNotNull())
     sizes = None
     for _ in range(rounds):
         assignment = _nearest(points, centroids, 1).checkpoint(eager=True)
-        sizes = (assignment.join(points.select("id", "user_id"), "id")
-                 .groupBy("user_id", "cell").agg(F.count(F.lit(1)).alias("size")))
+        sizes = (assignment.join(points.select("id", *GROUP), "id")
+                 .groupBy(*GROUP, "cell").agg(F.count(F.lit(1)).alias("size")))
         moved = _recentre(points, assignment)
-        centroids = (centroids.join(moved.withColumnRenamed("centroid", "moved"), ["user_id", "cell"], "left")
-                     .select("user_id", "cell", F.coalesce(_normalise(F.col("moved")), F.col("centroid"))
+        centroids = (centroids.join(moved.withColumnRenamed("centroid", "moved"), GROUP + ["cell"], "left")
+                     .select(*GROUP, "cell", F.coalesce(_normalise(F.col("moved")), F.col("centroid"))
                              .alias("centroid")))
     if sizes is None:
-        return centroids.select("user_id", "cell", "centroid", F.lit(None).cast("bigint").alias("size"))
-    return centroids.join(sizes, ["user_id", "cell"], "left").select(
-        "user_id", "cell", "centroid", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"))
+        return centroids.select(*GROUP, "cell", "centroid", F.lit(None).cast("bigint").alias("size"))
+    return centroids.join(sizes, GROUP + ["cell"], "left").select(
+        *GROUP, "cell", "centroid", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"))
 
 
 def search_approx(entries: DataFrame, cells: DataFrame, n_probe: int = 4, threshold: float = 0.5,
@@ -94,10 +100,10 @@ def search_approx(entries: DataFrame, cells: DataFrame, n_probe: int = 4, thresh
     probes = _nearest(points, cells, n_probe)
     home = probes.where(F.col("rank") == 1).select("id", "cell")
     queries = points.join(probes.select("id", "cell"), "id").select(
-        "user_id", "cell", F.col("id").alias("qid"), F.col("vec").alias("qvec"),
+        *GROUP, "cell", F.col("id").alias("qid"), F.col("vec").alias("qvec"),
         F.lit(float(threshold)).alias("threshold"), F.lit(int(k)).alias("k"))
-    cands = points.join(home, "id").select("user_id", "cell", F.col("id").alias("cid"), F.col("vec").alias("cvec"))
-    hits = cosine_topk(queries, cands, ["user_id", "cell"], exclude_self=True)
+    cands = points.join(home, "id").select(*GROUP, "cell", F.col("id").alias("cid"), F.col("vec").alias("cvec"))
+    hits = cosine_topk(queries, cands, GROUP + ["cell"], exclude_self=True)
     kinds = points.select(F.col("id").alias("cid"), F.col("record_type").alias("related_record_type"))
     return hits.join(kinds, "cid").select(F.col("qid").alias("id"), F.col("rank").cast("int").alias("rank"),
                                           F.col("cid").alias("related_id"), "related_record_type", "similarity")
