@@ -142,3 +142,9 @@ SELECT request_id,
             ELSE 0.0 END::DOUBLE AS confidence
 FROM s
 """
+
+
+def empty_tenants(spark: SparkSession, base: str) -> DataFrame:
+    """Known tenants that own no live entry, each reported with the error 'empty tenant'."""
+    t = Tables(spark, base)
+    return tenancy.empty_tenants(t.entries, t.mcp_users)

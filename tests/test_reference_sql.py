@@ -35,3 +35,10 @@ def test_job_matches_reference_sql(spark, request, folder, name, job, sql):
     got = rows_of(job(spark, base))
     want = duck_rows(duck(base), sql)
     assert_same(got, want)
+
+
+def test_empty_tenants_are_exactly_the_tenants_missing_from_the_export(spark, small):
+    exported = {r["user_id"] for r in core.tenant_scan(spark, small).select("user_id").distinct().collect()}
+    users = {row[0] for row in duck(small).execute("SELECT id FROM mcp_users").fetchall()}
+    empty = {r["user_id"] for r in core.empty_tenants(spark, small).collect()}
+    assert empty == users - exported and not (empty & exported)
