@@ -226,3 +226,23 @@ def test_log_interaction_equals_sequential(spark, request, folder):
     base = request.getfixturevalue(folder)
     cols = ["id", "user_id", "name", "last_contacted", "updated_at", "interaction_count"]
     assert_same(rows_of(domains.log_interaction(spark, base), cols), _counter(contacts_sequential(spark, base), cols))
+
+
+def test_two_batches_equal_one_batch(spark, small):
+    from pyspark.sql import functions as F
+
+    from cairn.operators import meals as ML
+    from cairn.sources.requests import calls
+    t = Tables(spark, small)
+    patches = ML.parse_recipe_patches(calls(t.api_requests, t.mcp_users, "update_recipe"), t.recipes).cache()
+    mid = patches.approxQuantile("seq", [0.5], 0.0)[0]
+    once = ML.update_recipe(t.recipes, patches)
+    twice = ML.update_recipe(ML.update_recipe(t.recipes, patches.where(F.col("seq") <= mid)),
+                             patches.where(F.col("seq") > mid))
+    assert rows_of(once, RECIPE_COLS) == rows_of(twice, RECIPE_COLS)
+    changes = ML.parse_meal_plan_changes(calls(t.api_requests, t.mcp_users, "create_meal_plan"), t.recipes).cache()
+    mid = changes.approxQuantile("seq", [0.5], 0.0)[0]
+    once = ML.create_meal_plan(t.meal_plans, changes).select(*PLAN_COLS)
+    first = ML.create_meal_plan(t.meal_plans, changes.where(F.col("seq") <= mid)).select(*PLAN_COLS)
+    twice = ML.create_meal_plan(first, changes.where(F.col("seq") > mid)).select(*PLAN_COLS)
+    assert rows_of(once, PLAN_COLS) == rows_of(twice, PLAN_COLS)
