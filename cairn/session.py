@@ -45,8 +45,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(current)
         return current
     folder = tempfile.mkdtemp(prefix="cairn-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
+    try:
+        spark.conf.set("spark.checkpoint.dir", folder)
+    except Exception:
+        # Some deployments refuse to change core settings at run time; the context setting suffices.
+        pass
     return folder
 
 
