@@ -378,3 +378,35 @@ WHERE (p.f_query IS NULL OR {_like('c.name', 'p.f_query')} OR {_like('c.notes',
   AND (p.f_tag IS NULL OR coalesce(list_contains(c.tags, p.f_tag), false))
   AND (p.f_ingredient IS NULL OR {_like('c.ingredients', 'p.f_ingredient')})
 """
+
+
+def _nullable_text(key: str) -> str:
+    return f"coalesce(json_type(e, '$.{key}'), 'NULL') IN ('VARCHAR', 'NULL')"
+
+
+def _text_of(key: str) -> str:
+    return f"CASE WHEN json_type(e, '$.{key}') = 'VARCHAR' THEN json_extract_string(e, '$.{key}') END"
+
+
+GENERATE_SHOPPING_LIST_SQL = f"""
+WITH r AS (
+  SELECT id, user_id, name, ingredients FROM recipes
+  WHERE CASE WHEN json_valid(ingredients) THEN json_type(ingredients) END = 'ARRAY'),
+e AS (
+  SELECT id, user_id, name, unnest(json_extract(ingredients, '$[*]')) AS e,
+         generate_subscripts(json_extract(ingredients, '$[*]'), 1) - 1 AS position
+  FROM r),
+ok AS (
+  SELECT id, user_id FROM e GROUP BY id, user_id
+  HAVING bool_and(json_type(e) = 'OBJECT' AND {_nullable_text('name')} AND {_nullable_text('quantity')}
+                  AND {_nullable_text('unit')}))
+SELECT p.user_id, p.id AS plan_id, CAST(e.position AS INTEGER) AS position,
+       coalesce({_text_of('name')}, '') AS item_name,
+       nullif({_text_of('quantity')}, '') AS quantity,
+       nullif({_text_of('unit')}, '') AS unit,
+       e.name AS recipe_source
+FROM meal_plans p
+JOIN e ON e.id = p.recipe_id AND e.user_id = p.user_id
+JOIN ok ON ok.id = e.id AND ok.user_id = e.user_id
+WHERE p.week_start = DATE '2026-01-05'
+"""
