@@ -410,3 +410,35 @@ JOIN e ON e.id = p.recipe_id AND e.user_id = p.user_id
 JOIN ok ON ok.id = e.id AND ok.user_id = e.user_id
 WHERE p.week_start = DATE '2026-01-05'
 """
+
+_WEEK_TEXT = ("CASE WHEN json_type(arguments, '$.week_start') = 'VARCHAR' "
+              "THEN json_extract_string(arguments, '$.week_start') END")
+
+REPLACE_SHOPPING_LIST_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT a.request_id, u.id AS user_id, a.arguments
+  FROM api_requests a JOIN mcp_users u ON u.oidc_subject = a.oidc_subject
+  WHERE a.tool = 'generate_shopping_list'
+    AND CASE WHEN json_valid(a.arguments) THEN json_type(a.arguments) END = 'OBJECT'),
+p AS (SELECT request_id, user_id, {_WEEK_TEXT} AS s FROM r),
+w AS (
+  SELECT DISTINCT user_id,
+         CAST(CASE WHEN regexp_full_match(s, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(s, '%Y-%m-%d')
+                   WHEN regexp_full_match(s, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN try_strptime(s, '%m/%d/%Y')
+              END AS DATE) AS week_start
+  FROM p),
+items AS (
+  SELECT id, user_id, name, unnest(json_extract(ingredients, '$[*]')) AS e
+  FROM recipes WHERE CASE WHEN json_valid(ingredients) THEN json_type(ingredients) END = 'ARRAY'),
+ok AS (
+  SELECT id, user_id FROM items GROUP BY id, user_id
+  HAVING bool_and(json_type(e) = 'OBJECT' AND {_nullable_text('name')} AND {_nullable_text('quantity')}
+                  AND {_nullable_text('unit')}))
+SELECT pl.user_id, pl.week_start, coalesce({_text_of('name')}, '') AS item_name,
+       nullif({_text_of('quantity')}, '') AS quantity, nullif({_text_of('unit')}, '') AS unit,
+       items.name AS recipe_source, false AS purchased
+FROM meal_plans pl
+JOIN w ON w.user_id = pl.user_id AND w.week_start = pl.week_start
+JOIN items ON items.id = pl.recipe_id AND items.user_id = pl.user_id
+JOIN ok ON ok.id = items.id AND ok.user_id = items.user_id
+"""

@@ -23,6 +23,7 @@ CASES = [
     ("get_meal_plan", domains.get_meal_plan, domains.GET_MEAL_PLAN_SQL),
     ("get_follow_ups_due", domains.get_follow_ups_due, domains.GET_FOLLOW_UPS_DUE_SQL),
     ("generate_shopping_list", domains.generate_shopping_list, domains.GENERATE_SHOPPING_LIST_SQL),
+    ("replace_shopping_list", domains.replace_shopping_list, domains.REPLACE_SHOPPING_LIST_SQL),
     ("search_contacts", domains.search_contacts, domains.SEARCH_CONTACTS_SQL),
     ("search_recipes", domains.search_recipes, domains.SEARCH_RECIPES_SQL),
     ("check_constraints", consolidate.check_constraints, consolidate.CHECK_CONSTRAINTS_SQL),
