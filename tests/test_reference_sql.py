@@ -17,6 +17,7 @@ CASES = [
     ("thought_type_counts", entries.thought_type_counts, entries.THOUGHT_TYPE_COUNTS_SQL),
     ("thought_top_topics", entries.thought_top_topics, entries.THOUGHT_TOP_TOPICS_SQL),
     ("thought_top_people", entries.thought_top_people, entries.THOUGHT_TOP_PEOPLE_SQL),
+    ("thought_stats", entries.thought_stats, entries.THOUGHT_STATS_SQL),
     ("get_upcoming_maintenance", domains.get_upcoming_maintenance, domains.GET_UPCOMING_MAINTENANCE_SQL),
     ("get_week_schedule", domains.get_week_schedule, domains.GET_WEEK_SCHEDULE_SQL),
     ("get_upcoming_dates", domains.get_upcoming_dates, domains.GET_UPCOMING_DATES_SQL),
