@@ -31,7 +31,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["small", "odd"])
+@pytest.mark.parametrize("folder", ["small", "odd", "large"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, request, folder, name, job, sql):
     base = request.getfixturevalue(folder)
