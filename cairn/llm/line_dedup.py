@@ -41,8 +41,9 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "line-keys")
     # The number of distinct documents is over one exactly when the smallest and largest id differ;
     # both are aggregated before the shuffle, so a very common line is a few rows.
-    shared = (lines.groupBy("h1", "h2").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
-              .where("first_doc < last_doc").select("h1", "h2", "first_doc"))
+    # Written, because Spark splits a very common line's rows in the join only if both sides are plainly shuffled.
+    shared = stored(lines.groupBy("h1", "h2").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
+                    .where("first_doc < last_doc").select("h1", "h2", "first_doc"), "shared-lines")
     dropped = (lines.join(shared, ["h1", "h2"]).where("doc > first_doc")
                .groupBy("doc", "text_hash").agg(F.collect_set("pos").alias("dropped")))
     whole = docs.select(F.col(id_col).alias("doc_id"), doc, text, _lines(F.col(text_col)).alias("lines"))
