@@ -195,8 +195,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
     sets = sketches.where("n_shingles > 0").groupBy("set_hash").agg(
         F.min("key").alias("key"), F.first("bands").alias("bands"))
     entries = sets.select(F.explode("bands").alias("bucket"), "key")
-    shared = entries.groupBy("bucket").agg(F.min("key").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    members = stored(entries.join(shared.drop("n"), "bucket"), "buckets")
+    # Written, so that Spark can split a large bucket's rows in the join.
+    shared = stored(entries.groupBy("bucket").agg(F.min("key").alias("centre"), F.count("*").alias("n"))
+                    .where("n > 1").select("bucket", "centre"), "shared-buckets")
+    members = stored(entries.join(shared, "bucket"), "buckets")
 
     needed = members.select("key").distinct()
     texts = stored(docs.withColumn("key", _key("doc_id", "text")).join(needed, "key", "left_semi")
