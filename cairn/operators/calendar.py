@@ -29,7 +29,7 @@ def get_week_schedule(activities: DataFrame, members: DataFrame, week_start: str
     occ = occ.withColumn("member_name", F.coalesce("member_name", F.lit("Family")))
     order = [F.col("occurs_on").asc(), F.col("day_of_week").isNull().asc(), F.col("start_time").asc_nulls_last(),
              F.col("title").asc(), F.col("id").asc()]
-    return rank_within(occ, ["user_id"], order).select(
+    return rank_within(occ, ["user_id"], "occurs_on", order).select(
         "user_id", "occurs_on", "id", "title", "start_time", "end_time", "location", "member_name", "rank")
 
 
@@ -44,7 +44,7 @@ def search_activities(requests: DataFrame, activities: DataFrame, members: DataF
              | contains_ci(F.col("notes"), F.col("f_query")))
             & (F.col("f_type").isNull() | contains_ci(F.col("activity_type"), F.col("f_type")))
             & (F.col("f_member").isNull() | F.coalesce(F.col("family_member_id") == F.col("f_member"), F.lit(False))))
-    return ranked_matches(reqs, rows, cond, [F.col("start_date").desc(), F.col("title").asc(), F.col("id").asc()],
+    return ranked_matches(reqs, rows, cond, "start_date", [F.col("start_date").desc(), F.col("title").asc(), F.col("id").asc()],
                           ["id", "title", "activity_type", "start_date", "member_name"])
 
 
@@ -57,6 +57,6 @@ def get_upcoming_dates(dates: DataFrame, members: DataFrame, today: str, days: i
     target = F.when(F.col("recurring_yearly"), yearly).otherwise(F.col("event_date"))
     d = dates.withColumn("target", target).where(F.col("target").between(t, F.date_add(t, days)))
     d = own_parent(d, members, "family_member_id", {"name": "member_name"})
-    d = rank_within(d, ["user_id"], [F.col("target").asc(), F.col("title").asc(), F.col("id").asc()])
+    d = rank_within(d, ["user_id"], "target", [F.col("target").asc(), F.col("title").asc(), F.col("id").asc()])
     return d.select("user_id", "rank", "id", "title", "target",
                     F.datediff("target", t).cast("int").alias("days_until"), "recurring_yearly", "member_name")

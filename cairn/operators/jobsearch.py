@@ -75,7 +75,7 @@ def get_upcoming_interviews(interviews: DataFrame, applications: DataFrame, as_o
     up = _upcoming(interviews, as_of, days)
     apps = applications.select(F.col("id").alias("application_id"), "user_id", "job_title", "company_name")
     j = up.join(apps, ["application_id", "user_id"], "inner")
-    j = rank_within(j, ["user_id"], [F.col("scheduled_at").asc(), F.col("id").asc()])
+    j = rank_within(j, ["user_id"], "scheduled_at", [F.col("scheduled_at").asc(), F.col("id").asc()])
     return j.select("user_id", "rank", F.col("id").alias("interview_id"), "scheduled_at", "interview_type",
                     "duration_minutes", "job_title", "company_name")
 

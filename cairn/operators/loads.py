@@ -21,6 +21,7 @@ from cairn.functions import json as J
 from cairn.functions.dates import parse_clock, parse_date, parse_utc_timestamp, utc_date
 from cairn.functions.text import split_tags
 from cairn.sources.requests import calls
+from cairn.sources.tables import SCHEMAS
 
 
 @dataclass
@@ -60,11 +61,12 @@ def _value_and_failure(a: J.Args, f: Field) -> tuple[Column, Column | None]:
             fail = text.isNull() | fail
         return parsed, fail
     if k == "int":
-        return a.integer(f.name), None
+        n = a.number(f.name)
+        return a.integer(f.name), n.isNotNull() & n.try_cast("int").isNull()
     if k == "positive_int":
         n = a.number(f.name)
         val = F.when(n > 0, n.try_cast("int"))
-        return (F.coalesce(val, F.lit(f.default)) if f.default is not None else val), None
+        return (F.coalesce(val, F.lit(f.default)) if f.default is not None else val), (n > 0) & val.isNull()
     if k == "bool":
         b = a.boolean(f.name)
         return (F.coalesce(b, F.lit(f.default)) if f.default is not None else b), None
@@ -151,9 +153,16 @@ def accepted_rows(loaded: DataFrame) -> DataFrame:
     return loaded.where("accepted").withColumn("id", F.col("request_id"))
 
 
-def write_load(loaded: DataFrame, table_path: str, rejects_path: str) -> None:
-    """Appends accepted rows to the target table and keeps rejected calls with their reason."""
-    accepted_rows(loaded).drop("accepted", "reason").write.mode("append").parquet(table_path)
+def write_load(loaded: DataFrame, table: str, table_path: str, rejects_path: str) -> None:
+    """Appends accepted rows, created and updated at arrival, to the target table, and keeps rejected calls with their reason.
+
+    Only the columns of a table with a declared schema are written to it, in their order.
+    """
+    rows = accepted_rows(loaded).withColumns({"created_at": F.col("received_at"), "updated_at": F.col("received_at")})
+    if table in SCHEMAS:
+        rows = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                             for f in SCHEMAS[table]])
+    rows.drop("accepted", "reason").write.mode("append").parquet(table_path)
     loaded.where(~F.col("accepted")).select("request_id", "user_id", "seq", "reason").write.mode(
         "append").parquet(rejects_path)
 

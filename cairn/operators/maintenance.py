@@ -12,15 +12,14 @@ from cairn.operators.changes import owned_by_tenant, reject_unless, with_reason
 from cairn.operators.lookup import ranked_matches
 from cairn.operators.ranking import rank_within
 
-
-# A next due date beyond this many days would leave the calendar range; such a task gets none.
-MAX_FREQUENCY_DAYS = 2_000_000
+# 9999-12-31, the last date there is, in days since 1970.
+LAST_DAY = 2_932_896
 
 
 def get_upcoming_maintenance(tasks: DataFrame, today: str, days: int = 30) -> DataFrame:
     """Tasks due within ``days`` of ``today``, overdue ones included; NULL due dates never."""
     due = tasks.where(F.col("next_due").isNotNull() & (F.col("next_due") <= F.date_add(date_lit(today), days)))
-    due = rank_within(due, ["user_id"], [F.col("next_due").asc(), F.col("id").asc()])
+    due = rank_within(due, ["user_id"], "next_due", [F.col("next_due").asc(), F.col("id").asc()])
     return due.select("user_id", "rank", "id", "name", "category", "location", "next_due", "last_completed",
                       "frequency_days")
 
@@ -53,11 +52,10 @@ def log_maintenance(tasks: DataFrame, completions: DataFrame) -> DataFrame:
         F.max_by(F.struct("completed_date", "created_at"), "seq").alias("last"))
     j = tasks.join(last, tasks["id"] == last["task_id"], "left")
     done = F.col("last").isNotNull()
+    due_day = F.unix_date("last.completed_date") + F.col("frequency_days").cast("long")
     changed = {
         "last_completed": F.when(done, F.col("last.completed_date")).otherwise(F.col("last_completed")),
-        "next_due": F.when(done, F.when(F.col("frequency_days").isNotNull()
-                                        & (F.col("frequency_days") <= MAX_FREQUENCY_DAYS),
-                                        F.date_add(F.col("last.completed_date"), F.col("frequency_days"))))
+        "next_due": F.when(done, F.when(due_day <= LAST_DAY, F.date_from_unix_date(due_day.try_cast("int"))))
                      .otherwise(F.col("next_due")),
         "updated_at": F.when(done, F.col("last.created_at")).otherwise(F.col("updated_at")),
     }
@@ -81,5 +79,5 @@ def search_maintenance_history(requests: DataFrame, logs: DataFrame, tasks: Data
             & (F.col("f_category").isNull() | contains_ci(F.col("category"), F.col("f_category")))
             & (F.col("f_from").isNull() | (F.col("completed_date") >= F.col("f_from")))
             & (F.col("f_to").isNull() | (F.col("completed_date") <= F.col("f_to"))))
-    return ranked_matches(reqs, rows, cond, [F.col("completed_date").desc(), F.col("log_id").asc()],
+    return ranked_matches(reqs, rows, cond, "completed_date", [F.col("completed_date").desc(), F.col("log_id").asc()],
                           ["log_id", "task_id", "task_name", "completed_date", "performed_by", "cost"])

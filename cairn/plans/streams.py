@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cairn.session import scratch_path
-from cairn.sources.tables import SCHEMAS, Tables
+from cairn.sources.tables import Tables
 from cairn.streaming import capture as SC
 from cairn.streaming import meal_plans as SM
 
@@ -35,7 +35,7 @@ def capture_stream(spark: SparkSession, base: str) -> DataFrame:
     q = SC.start_capture(spark, request_log_glob(base), t.mcp_users, f"{home}/entries",
                          f"{home}/checkpoint")
     q.awaitTermination()
-    return spark.read.schema(SCHEMAS["entries"]).parquet(f"{home}/entries")
+    return SC.read_captured(spark, f"{home}/entries")
 
 
 def create_meal_plan_stream(spark: SparkSession, base: str) -> DataFrame:

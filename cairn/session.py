@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -35,15 +36,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster that setting names shared storage and is used as is. Only
-    when it is unset (local runs, tests) is a fresh local folder created.
+    On a cluster that setting names shared storage and is used as is; if it
+    is unset there, this is an error. A local session gets a fresh local folder.
     """
+    local_only = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if current:
         spark.sparkContext.setCheckpointDir(current)
         return current
+    if not local_only:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     folder = tempfile.mkdtemp(prefix="cairn-ckpt-")
     spark.sparkContext.setCheckpointDir(folder)
     try:

@@ -1,11 +1,9 @@
 """Capture as a stream: web texts are captured as they arrive in the request log.
 
-The log is read as a file stream with its declared schema. Redeliveries
-repeat the whole row (same request_id and received_at), so duplicates are
-dropped with state bounded by a watermark on ``received_at``. Capture
-itself is row-local; the Parquet sink and the checkpoint together make
-each micro-batch land exactly once, so a stop and restart neither loses nor
-repeats entries.
+The log is delivered at least once, late and in any order. A request is captured unless an entry with its id
+is stored already, so no request is too late, and neither a redelivery nor a repeated batch adds anything.
+Redeliveries repeat the whole row, so entries are stored by day of arrival and only the days of a batch are
+searched for them.
 """
 
 from __future__ import annotations
@@ -19,9 +17,6 @@ from cairn.operators import capture_flow as CF
 from cairn.sources.requests import tenants
 from cairn.sources.tables import SCHEMAS
 
-REDELIVERY_HORIZON = "7 days"
-
-
 def request_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS["api_requests"])
     if max_files_per_trigger:
@@ -29,11 +24,9 @@ def request_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int
     return reader.parquet(log_dir)
 
 
-def captured_entries(stream: DataFrame, users: DataFrame) -> DataFrame:
-    """Streaming entries from capture calls of known tenants."""
-    caps = (stream.where(F.col("tool") == "capture")
-            .withWatermark("received_at", REDELIVERY_HORIZON)
-            .dropDuplicatesWithinWatermark(["request_id"]))
+def captured_entries(requests: DataFrame, users: DataFrame) -> DataFrame:
+    """Entries from the capture calls of known tenants among these requests."""
+    caps = requests.where(F.col("tool") == "capture").dropDuplicates(["request_id"])
     caps = caps.join(tenants(users), "oidc_subject", "inner")
     args = J.parse(F.col("arguments"))
     texts = caps.where(J.is_object(args)).select(
@@ -41,10 +34,31 @@ def captured_entries(stream: DataFrame, users: DataFrame) -> DataFrame:
     return CF.capture(texts, source="web")
 
 
+def read_captured(spark: SparkSession, sink: str) -> DataFrame:
+    """All entries stored so far."""
+    stored = spark.read.schema(f"{SCHEMAS['entries'].toDDL()}, day date").parquet(sink)
+    return stored.select(SCHEMAS["entries"].fieldNames())
+
+
+def append_captured(batch: DataFrame, users: DataFrame, sink: str) -> None:
+    """Store the entries of a batch of requests that aren't stored yet."""
+    spark = batch.sparkSession
+    batch = batch.where(F.col("tool") == "capture")
+    first, last = batch.agg(F.min(F.to_date("received_at")), F.max(F.to_date("received_at"))).first()
+    if first is None:
+        return
+    stored = spark.read.schema("id string, day date").parquet(sink).where(F.col("day").between(first, last))
+    new = batch.join(stored.select(F.col("id").alias("request_id")), "request_id", "left_anti")
+    captured_entries(new, users).withColumn("day", F.to_date("created_at")).write.mode("append").partitionBy(
+        "day").parquet(sink)
+
+
 def start_capture(spark: SparkSession, log_dir: str, users: DataFrame, sink: str, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
-    out = captured_entries(request_stream(spark, log_dir), users)
-    writer = out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+                  available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    # An empty first write makes the folder, so that the first batch can look into it.
+    spark.createDataFrame([], f"{SCHEMAS['entries'].toDDL()}, day date").write.mode("append").parquet(sink)
+    writer = (request_stream(spark, log_dir, max_files_per_trigger).writeStream
+              .foreachBatch(lambda batch, _: append_captured(batch, users, sink))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-

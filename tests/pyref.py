@@ -4,34 +4,6 @@ from __future__ import annotations
 
 import json
 import math
-import re
-
-_W = "[A-Za-z0-9_]"
-_WB = f"(?:(?<={_W})(?!{_W})|(?<!{_W})(?={_W}))"
-_SP = "[\t\n\f\r ]"
-EMAIL = re.compile(rf"{_WB}[a-z0-9._%+\-]+@[a-z0-9.\-]+\.[a-z]{{2,}}{_WB}", re.I | re.A)
-PHONE = re.compile(rf"(\+?1[\t\n\f\r \-.]?)?\(?[0-9]{{3}}\)?[\t\n\f\r \-.]?[0-9]{{3}}[\t\n\f\r \-.]?[0-9]{{4}}", re.A)
-URL = re.compile(r"https?://[^\t\n\f\r ]+", re.I | re.A)
-MAINT = re.compile(rf"{_WB}(replace|repair|fix|service|inspect|clean|check|install|every{_SP}+[0-9]+{_SP}+"
-                   rf"(day|week|month|year)){_WB}", re.I | re.A)
-JOB = re.compile(rf"{_WB}(applied|applying|interviewing|interview|offer|rejected|job{_SP}+posting|position{_SP}+at|"
-                 rf"hiring|opening{_SP}+at){_WB}", re.I | re.A)
-
-
-def classify(text: str) -> tuple[str | None, float]:
-    e, p, u, m, j = (bool(r.search(text)) for r in (EMAIL, PHONE, URL, MAINT, JOB))
-    if (e or p) and not m and not j:
-        return "crm.contact", 0.8
-    if m and not e and not j:
-        return "maintenance.task", 0.8
-    if u and j:
-        return "jobhunt.application", 0.8
-    if j and not u and not e:
-        return "jobhunt.application", 0.72
-    if u and not j and not e and not m:
-        return "note.thought", 0.75
-    return None, 0.0
-
 
 S, SP, EN, SA, BO = "s", "s+", "enum", "strs", "bool"
 SCHEMAS = {

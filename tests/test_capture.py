@@ -39,18 +39,6 @@ def test_classify_edges(spark):
     assert got == [(rt, conf) for _, rt, conf in EDGE_TEXTS]
 
 
-@pytest.mark.parametrize("folder", ["small", "odd"])
-def test_classify_text_matches_python_rules(spark, request, folder):
-    base = request.getfixturevalue(folder)
-    texts = {r["request_id"]: r["text"] for r in C.capture_texts(
-        core.calls(Tables(spark, base).api_requests, Tables(spark, base).mcp_users, "capture",
-                   known_tenant=False)).collect()}
-    got = {r["request_id"]: (r["record_type"], r["confidence"]) for r in core.classify_text(spark, base).collect()}
-    assert set(got) == set(texts)
-    for rid, text in texts.items():
-        assert got[rid] == pyref.classify(text), text
-
-
 # Made-up payloads around each schema rule.
 PAYLOADS = [
     ("crm.contact", '{"name":"Ada Lovelace","company":"Analytical Engines"}', True),

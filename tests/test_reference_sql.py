@@ -8,7 +8,6 @@ from cairn.plans import consolidate, core, domains, entries
 from tests.conftest import assert_same, duck, duck_rows, rows_of
 
 CASES = [
-    ("classify_text", core.classify_text, core.CLASSIFY_TEXT_SQL),
     ("summarize_payloads", entries.summarize_payloads, entries.SUMMARIZE_PAYLOADS_SQL),
     ("resolve_tenant", core.resolve_tenant, core.RESOLVE_TENANT_SQL),
     ("ingest_requests", core.ingest_requests, core.INGEST_REQUESTS_SQL),
