@@ -28,21 +28,22 @@ def ngrams(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     one number: its code points in 21 bits each.
     """
     grams, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-    text = text.lower()
-    # A very long text is counted block by block; neighbouring blocks share two characters.
-    for start in range(0, max(len(text), 1), BLOCK_CHARS):
-        block = text[max(start - 2, 0):start + BLOCK_CHARS]
-        chars = np.frombuffer(f" {block} ".encode("utf-32-le", "surrogatepass"), np.uint32)
-        is_letter = letters[chars]
-        kept = is_letter.copy()
-        kept[1:] |= is_letter[:-1]
-        kept[0] = True
-        c = np.where(is_letter, chars, SPACE)[kept].astype(np.uint64)
-        if len(c) < 3:
-            continue
+    chars = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    is_letter = letters[chars]
+    kept = is_letter.copy()
+    kept[1:] |= is_letter[:-1]
+    kept[0] = True
+    chars = np.where(is_letter, chars, SPACE)[kept]
+    # A very long text is counted block by block, each n-gram where it begins.
+    for start in range(0, len(chars), BLOCK_CHARS):
+        c = chars[start:start + BLOCK_CHARS + 2].astype(np.uint64)
         two = (c[:-1] << np.uint64(21)) | c[1:]
         three = (two[:-1] << np.uint64(21)) | c[2:]
-        found = np.concatenate([c[c != SPACE], two, three[c[1:-1] != SPACE]])
+        within_word = c[1:-1] != SPACE
+        one, two, three, within_word = (x[:BLOCK_CHARS] for x in (c, two, three, within_word))
+        found = np.concatenate([one[one != SPACE], two, three[within_word]])
+        if not len(found):
+            continue
         found.sort()
         ends = np.append(np.flatnonzero(found[1:] != found[:-1]), len(found) - 1)
         new, n = found[ends], np.diff(ends, prepend=-1)
