@@ -17,6 +17,7 @@ MARK = "▁"  # stands for a space in pieces
 BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 MEMO_WORDS = 500_000
 MEMO_PAIRS = 500_000
+LATIN = "A-Za-zÀ-ɏ"
 WINDOW = 256
 TEXTS_AT_ONCE = 1000
 NEVER = float("inf")
@@ -48,11 +49,12 @@ class PieceCodec:
         self.longest = max(map(len, self.id_of))
         self.bytes_of = [b"" if p is None else bytes([int(m[1], 16)]) if (m := BYTE.fullmatch(p))
                          else p.replace(MARK, " ").encode() for p in pieces]
-        # If no piece has the mark after another character, all paths meet before each word.
-        whole_words = not any(re.search(f"[^{MARK}]{MARK}", p) for p in self.id_of)
-        self.word = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+" if whole_words else "(?s:.+)")
+        # No path can cross a place that no piece spans. In most models these are the places before a mark that
+        # follows anything else, and after a run of Latin letters: the text is then searched word by word.
+        spans = any(re.search(f"[^{MARK}]{MARK}|[{LATIN}][^{LATIN}]", p) for p in self.id_of)
+        self.word = re.compile("(?s:.+)" if spans else f"(?=.){MARK}*[^{MARK}{LATIN}]*[{LATIN}]*", re.S)
         self.fitting: dict[tuple[str, str], bool] = {}  # what _stay_apart has found
-        self.memo: dict[str, array] = {}
+        self.memo: dict[str, bytes] = {}
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging gives just these two pieces when one follows the other.
@@ -120,7 +122,7 @@ class PieceCodec:
                 same += 1
             del last[same + 1:]
             self._extend(last, word)
-            self.memo[word] = self._path(last, len(word))
+            self.memo[word] = self._path(last, len(word)).tobytes()
             before = word
 
     def _path(self, last: list[str], end: int) -> array:
@@ -137,24 +139,24 @@ class PieceCodec:
                 ids.extend(self.byte_ids[b] for b in piece.encode("utf-8", "surrogatepass"))
         return ids
 
-    def encode(self, texts: list[str]) -> list[array]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
+        memo = self.memo
+        if len(memo) > MEMO_WORDS:
+            memo.clear()
         if len(self.fitting) > MEMO_PAIRS:
             self.fitting.clear()
         split = [self.word.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        memo = self.memo
-        self._learn([w for w in set().union(*split) if w not in memo and len(w) <= WINDOW])
-        found = []
-        for words in split:
-            ids = array("i")
-            for word in words:
-                ids += memo[word] if len(word) <= WINDOW else self._stream(word)
-            found.append(ids)
+        new = set().union(*split) - memo.keys()
+        self._learn([w for w in new if len(w) <= WINDOW])
+        long = [w for w in new if len(w) > WINDOW]
+        memo.update((w, self._stream(w).tobytes()) for w in long)
+        found = [np.frombuffer(b"".join(map(memo.__getitem__, words)), np.int32) for words in split]
+        for word in long:  # not worth its memory
+            del memo[word]
         return found
 
-    def decode(self, ids: Iterator[int]) -> str:
+    def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
@@ -171,13 +173,12 @@ def encode_texts(docs: DataFrame, model: tuple[list[str | None], list[float]], i
         for batch in batches:
             for start in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
-                ids, ends, exact = array("i"), [0], []
                 texts = part["text"].to_pylist()
-                for text, own in zip(texts, codec.encode(texts)):
-                    exact.append(codec.decode(own) == text)
-                    ids += own
-                    ends.append(len(ids))
-                column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+                ids = codec.encode(texts)
+                exact = [codec.decode(own.tolist()) == text for text, own in zip(texts, ids)]
+                ends = np.cumsum([0, *map(len, ids)])
+                column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                                  pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], column, pa.array(np.diff(ends).astype(np.int32)), pa.array(exact, pa.bool_())],
                     ["doc_id", "ids", "n_pieces", "exact"])
