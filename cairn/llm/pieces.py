@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from cairn.llm.text import text_or_empty
@@ -19,7 +21,7 @@ MEMO_WORDS = 500_000
 MEMO_PAIRS = 500_000
 LATIN = "A-Za-zÀ-ɏ"
 WINDOW = 256
-TEXTS_AT_ONCE = 1000
+CHARS_AT_ONCE = 1_000_000
 NEVER = float("inf")
 
 
@@ -139,25 +141,57 @@ class PieceCodec:
                 ids.extend(self.byte_ids[b] for b in piece.encode("utf-8", "surrogatepass"))
         return ids
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
+    def _runs(self, text: str) -> Iterator[list[str]]:
+        """The words of a text in order, those of about `CHARS_AT_ONCE` characters at a time."""
+        at, width = 0, CHARS_AT_ONCE
+        while at < len(text):
+            words = self.word.findall(text, at, at + width)
+            if at + width < len(text):
+                if len(words) == 1:
+                    width *= 2
+                    continue
+                words.pop()  # it may go on
+            at += sum(map(len, words))
+            yield words
+
+    def _ids_of(self, split: list[list[str]]) -> list[bytes]:
+        """The ids of each list of words."""
         memo = self.memo
         if len(memo) > MEMO_WORDS:
             memo.clear()
         if len(self.fitting) > MEMO_PAIRS:
             self.fitting.clear()
-        split = [self.word.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        new = set().union(*split) - memo.keys()
+        new = set().union(*(filterfalse(memo.__contains__, words) for words in split))
         self._learn([w for w in new if len(w) <= WINDOW])
         long = [w for w in new if len(w) > WINDOW]
         memo.update((w, self._stream(w).tobytes()) for w in long)
-        found = [np.frombuffer(b"".join(map(memo.__getitem__, words)), np.int32) for words in split]
+        found = [b"".join(map(memo.__getitem__, words)) for words in split]
         for word in long:  # not worth its memory
             del memo[word]
         return found
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text. Short texts are best given together, a long one alone: it is read in parts."""
+        marked = [MARK + t.replace(" ", MARK) if t else "" for t in texts]
+        if len(marked) == 1:
+            found = [b"".join(self._ids_of([words])[0] for words in self._runs(marked[0]))]
+        else:
+            found = self._ids_of([self.word.findall(t) for t in marked])
+        return [np.frombuffer(ids, np.int32) for ids in found]
+
+    def decode(self, ids: np.ndarray) -> str:
+        parts = (ids[i:i + CHARS_AT_ONCE].tolist() for i in range(0, len(ids), CHARS_AT_ONCE))
+        return b"".join(b"".join(map(self.bytes_of.__getitem__, part)) for part in parts).decode("utf-8", "replace")[1:]
+
+
+def _in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch's rows in order, texts of about `CHARS_AT_ONCE` bytes at a time; a longer text comes alone."""
+    ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = done = 0
+    while start < len(batch):
+        end = max(start + 1, int(np.searchsorted(ends, done + CHARS_AT_ONCE, "right")))
+        yield batch.slice(start, end - start)
+        start, done = end, ends[end - 1]
 
 
 def encode_texts(docs: DataFrame, model: tuple[list[str | None], list[float]], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -171,11 +205,10 @@ def encode_texts(docs: DataFrame, model: tuple[list[str | None], list[float]], i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(*model)
         for batch in batches:
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
+            for part in _in_parts(batch):
                 texts = part["text"].to_pylist()
                 ids = codec.encode(texts)
-                exact = [codec.decode(own.tolist()) == text for text, own in zip(texts, ids)]
+                exact = [codec.decode(own) == text for text, own in zip(texts, ids)]
                 ends = np.cumsum([0, *map(len, ids)])
                 column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                                   pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
@@ -194,6 +227,6 @@ def decoded(ids: Column, model: tuple[list[str | None], list[float]]) -> Column:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = PieceCodec(*model)
         for batch in batches:
-            yield pd.Series([None if ids is None else codec.decode(ids.tolist()) for ids in batch], dtype=object)
+            yield pd.Series([None if ids is None else codec.decode(ids) for ids in batch], dtype=object)
 
     return decode(ids)

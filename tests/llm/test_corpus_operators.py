@@ -237,6 +237,20 @@ def test_pieces_equal_the_library_and_decode(docs, texts):
     assert [ids.tolist() for ids in codec.encode(odd)] == [library.encode(t) for t in odd]
 
 
+def test_pieces_of_a_long_text_read_in_parts(monkeypatch):
+    import sentencepiece
+    path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.PIECE_MODEL)
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    codec = pieces.PieceCodec(*pieces.load_pieces(path))
+    monkeypatch.setattr(pieces, "CHARS_AT_ONCE", 50)
+    for text in ("Some words, 中語 and more. " * 40, "a" * 333 + " b" * 70, " " * 120, "🙂 é" * 60, "x"):
+        ids, = codec.encode([text])
+        assert ids.tolist() == library.encode(text) and codec.decode(ids) == text
+    batch = pieces.pa.RecordBatch.from_pydict({"text": ["a" * n for n in (0, 20, 30, 1, 400, 0, 3)]})
+    assert [part["text"].to_pylist() for part in pieces._in_parts(batch)] == [
+        ["", "a" * 20, "a" * 30], ["a"], ["a" * 400], ["", "aaa"]]
+
+
 def test_licences(spark):
     known = licences.known_licences()
     mit = next(t for t in (jobs.licences.Path(licences.__file__).parent / "licence_texts").glob("MIT.txt")).read_text()
