@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions import json as J
 from cairn.functions.dates import instant_lit
-from cairn.operators.changes import owned_by_tenant, reject_unless, with_reason
+from cairn.operators.changes import reject_unless, with_reason
 from cairn.operators.ranking import rank_within
 
 
@@ -15,10 +15,12 @@ def interviews_table(loaded: DataFrame) -> DataFrame:
     return loaded.where("accepted").select(
         F.col("request_id").alias("id"), "user_id", "application_id", "interview_type", "scheduled_at",
         "duration_minutes", "interviewer_name", "interviewer_title", "notes", "status",
+        F.col("seq").alias("scheduled_seq"),
         F.lit(None).cast("string").alias("feedback"), F.lit(None).cast("int").alias("rating"))
 
 
 def parse_interview_notes(changes: DataFrame, interviews: DataFrame) -> DataFrame:
+    """Logged feedback, rejected if it names no interview that its tenant had scheduled by then."""
     a = J.Args(F.col("args"))
     r = a.number("rating")
     df = with_reason(changes.select("request_id", "user_id", "seq", "received_at",
@@ -27,7 +29,10 @@ def parse_interview_notes(changes: DataFrame, interviews: DataFrame) -> DataFram
                                     F.when(r.between(1, 5), r.try_cast("int")).alias("rating")))
     df = reject_unless(df, F.col("interview_id").isNotNull(), "missing interview_id")
     df = reject_unless(df, F.col("feedback").isNotNull(), "missing feedback")
-    return owned_by_tenant(df, "interview_id", interviews, "unknown interview")
+    known = interviews.select(F.col("id").alias("interview_id"), "user_id", "scheduled_seq")
+    in_time = F.coalesce(F.col("scheduled_seq") < F.col("seq"), F.lit(False))
+    return reject_unless(df.join(known, ["interview_id", "user_id"], "left"), in_time, "unknown interview").drop(
+        "scheduled_seq")
 
 
 def log_interview_notes(interviews: DataFrame, notes: DataFrame) -> DataFrame:

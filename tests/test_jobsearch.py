@@ -39,13 +39,16 @@ def test_pipeline_views(spark):
         ("log_interview_notes", "sub|a", {"interview_id": "r4", "feedback": "good", "rating": 4.5}),  # r7
         ("log_interview_notes", "sub|a", {"interview_id": "r4", "feedback": "again", "rating": 9}),   # r8
         ("log_interview_notes", "sub|b", {"interview_id": "r5", "feedback": "not mine"}),            # r9
+        ("log_interview_notes", "sub|a", {"interview_id": "r11", "feedback": "too early"}),          # r10
+        ("schedule_interview", "sub|a", {"application_id": "r3", "interview_type": "onsite",
+                                         "scheduled_at": "2026-03-01 12:00"}),               # r11
     ])
     apps_loaded = LD.load_applications(log, users)
     interviews = JS.interviews_table(LD.load_interviews(log, users, apps_loaded))
     notes = JS.parse_interview_notes(calls(log, users, "log_interview_notes"), interviews)
     done = {r["id"]: r for r in JS.log_interview_notes(interviews, notes).collect()}
     assert done["r4"]["status"] == "completed" and done["r4"]["feedback"] == "again" and done["r4"]["rating"] is None
-    assert done["r5"]["status"] == "scheduled"
+    assert done["r5"]["status"] == "scheduled" and done["r11"]["status"] == "scheduled"
     apps = JS.applications_table(apps_loaded)
     counts = {(r["status"], r["rank"]): r["n"] for r in JS.application_status_counts(apps).collect()}
     assert counts == {("applied", 1): 1, ("offer", 2): 1, (None, None): 2}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cairn.plans import consolidate, core, domains, entries
+from cairn.plans import consolidate, core, curation, domains, entries
 from tests.conftest import assert_same, duck, duck_rows, rows_of
 
 CASES = [
@@ -26,6 +26,8 @@ CASES = [
     ("replace_shopping_list", domains.replace_shopping_list, domains.REPLACE_SHOPPING_LIST_SQL),
     ("search_contacts", domains.search_contacts, domains.SEARCH_CONTACTS_SQL),
     ("search_recipes", domains.search_recipes, domains.SEARCH_RECIPES_SQL),
+    ("merge_repeated_entries", curation.merge_repeated_entries, curation.MERGE_REPEATED_ENTRIES_SQL),
+    ("people_directory", curation.people_directory, curation.PEOPLE_DIRECTORY_SQL),
     ("check_constraints", consolidate.check_constraints, consolidate.CHECK_CONSTRAINTS_SQL),
 ]
 
