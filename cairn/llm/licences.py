@@ -26,7 +26,12 @@ EQUIVALENT = {
 }
 EQUIVALENT_PHRASES = {"copyright owner": "copyright holder", "non commercial": "noncommercial",
                       "non infringement": "noninfringement", "per cent": "percent", "sub license": "sublicense"}
-COPYRIGHT_LINE = re.compile(r"\s*(?:(?:portions\s+)?copyright\b|\(c\)|©|all rights reserved\b)", re.I)
+# A line that states whose a text is: "copyright" and a sign, year, placeholder or holder. A licence's own wording
+# ("copyright notice", "COPYRIGHT HOLDERS", the item "(c) You must ...") can begin a line too, and stays.
+NO_HOLDER = r"(?!(?i:notices?|holders?|owners?|licen[cs]es?|laws?|acts?|treaty|and|or|in|is|to|for|on)\b)"
+COPYRIGHT_LINE = re.compile(
+    r"\s*(?:(?i:(?:portions\s+)?copyright)(?:\s*(?:(?i:\(c\))|[©:<\[{\d])|\s+(?i:by)\b|\s+" + NO_HOLDER + r"[^\Wa-z])"
+    r"|©|(?i:\(c\))\s*(?:[<\[{\d]|[^\Wa-z]\S*\s*(?:[^\Wa-z]|$))|(?i:all rights reserved)\b)")
 NOT_WORDS = re.compile(r"[\W_]+")
 
 # Notices that stand for a licence: a phrase, then one of its names.
@@ -50,8 +55,6 @@ NAMES = {
 
 
 def _line_words(line: str) -> str:
-    if COPYRIGHT_LINE.match(line):
-        return ""
     return " ".join([EQUIVALENT.get(w, w) for w in NOT_WORDS.sub(" ", line.lower()).split()])
 
 
@@ -65,15 +68,17 @@ def _digest(words: str) -> bytes | None:
     return hashlib.sha256(_in_one_spelling(words).encode("utf-8", "surrogatepass")).digest() if words else None
 
 
-def canonical(text: str) -> str:
-    """The words of a text, lower-cased, in one spelling and without copyright lines."""
-    return _in_one_spelling(" ".join(filter(None, map(_line_words, text.splitlines()))))
+def digests(text: str) -> tuple[bytes | None, bytes | None, list[bytes]]:
+    """Digests of the canonical text, of all its words, and of each of its lines with words; None if no word is left.
 
-
-def digests(text: str) -> tuple[bytes | None, list[bytes]]:
-    """The digest of the canonical text, none if no word is left, and that of each of its lines with words."""
-    lines = list(filter(None, map(_line_words, text.splitlines())))
-    return _digest(" ".join(lines)), [_digest(line) for line in lines]
+    The canonical text leaves copyright lines out, as these differ between copies of a licence. Some licences
+    state their own copyright, always in the same words; with these, the digest doesn't depend on line breaks.
+    """
+    stated = [(bool(COPYRIGHT_LINE.match(line)), words) for line in text.splitlines() if (words := _line_words(line))]
+    lines = [words for copyright_line, words in stated if not copyright_line]
+    whole = _digest(" ".join(lines))
+    every = whole if len(lines) == len(stated) else _digest(" ".join([words for _, words in stated]))
+    return whole, every, [_digest(words) for words in lines]
 
 
 def known_licences(folder: str | None = None) -> dict[bytes, str]:
@@ -89,7 +94,7 @@ def known_licences(folder: str | None = None) -> dict[bytes, str]:
         text = path.read_text("utf-8")
         title, _, body = text.partition("\n\n")
         texts |= {text: path.stem, body: path.stem}
-    return {digests(text)[0]: licence for text, licence in texts.items() if canonical(text)}
+    return {digest: licence for text, licence in texts.items() for digest in digests(text)[:2] if digest}
 
 
 def scan_licences(docs: DataFrame, known: dict[bytes, str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -106,16 +111,17 @@ def scan_licences(docs: DataFrame, known: dict[bytes, str], id_col: str = "doc_i
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [digests(text) for text in batch["text"].to_pylist()]
-            notices = [sorted({known[d] for d in lines if d in known}) for _, lines in found]
+            notices = [sorted({known[d] for d in lines if d in known}) for _, _, lines in found]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([whole for whole, _ in found], pa.binary()),
-                 pa.array(notices, pa.list_(pa.string()))], ["doc_id", "digest", "notices"])
+                [batch["doc_id"], pa.array([whole for whole, _, _ in found], pa.binary()),
+                 pa.array([every if every in known else whole for whole, every, _ in found], pa.binary()),
+                 pa.array(notices, pa.list_(pa.string()))], ["doc_id", "text_digest", "digest", "notices"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     scanned = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(F.col(text_col)).alias("text")).mapInArrow(
-        look, f"doc_id {id_type}, digest binary, notices array<string>")
+        look, f"doc_id {id_type}, text_digest binary, digest binary, notices array<string>")
     # One row for each known text, however many documents there are.
     table = docs.sparkSession.createDataFrame([(bytearray(d), name) for d, name in known.items()],
                                               "digest binary, licence string")
     return scanned.join(F.broadcast(table), "digest", "left").select(
-        "doc_id", F.lower(F.hex("digest")).alias("text_digest"), "licence", "notices")
+        "doc_id", F.lower(F.hex("text_digest")).alias("text_digest"), "licence", "notices")

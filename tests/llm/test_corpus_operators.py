@@ -7,6 +7,8 @@ import os
 import random
 import re
 import string
+import textwrap
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -261,3 +263,22 @@ def test_licences(spark):
     assert [got[i]["licence"] for i in range(1, 8)] == ["MIT", "MIT", None, None, None, None, "MIT"]
     assert [got[i]["notices"] for i in range(3, 8)] == [[], ["Apache-2.0"], [], [], ["MIT"]]
     assert got[5]["text_digest"] is None and got[6]["text_digest"] is None
+
+
+def test_licences_with_other_line_breaks():
+    known = licences.known_licences()
+    for path in (Path(licences.__file__).parent / "licence_texts").glob("*.txt"):
+        paragraphs = re.split(r"\n\s*\n", path.read_text("utf-8"))
+        for width in (*range(30, 110, 7), 10**6):
+            text = "\n\n".join(textwrap.fill(" ".join(p.split()), width, break_long_words=False) for p in paragraphs)
+            for copy in (text, "Copyright 2020 Ada\n\n" + text):
+                assert {known.get(d) for d in licences.digests(copy)[:2]} - {None} == {path.stem}, (path.stem, width)
+
+
+def test_copyright_lines():
+    for line in ("Copyright (c) 2020 Ada", "copyright 2020 ada", "Copyright The Authors", "Portions Copyright © Ada", "(c) Ada",
+                 "Copyright <year> <holder>", "© ada", "All rights reserved."):
+        assert licences.digests(line)[0] is None, line
+    for line in ("copyright notice and this permission notice", "COPYRIGHT HOLDERS OR CONTRIBUTORS", "Copyright License. Subject to",
+                 "(c) You must retain, in the Source form", "copyright owner that is granting"):
+        assert licences.digests(line)[0], line
