@@ -32,6 +32,7 @@ NO_HOLDER = r"(?!(?i:notices?|holders?|owners?|licen[cs]es?|laws?|acts?|treaty|a
 COPYRIGHT_LINE = re.compile(
     r"\s*(?:(?i:(?:portions\s+)?copyright)(?:\s*(?:(?i:\(c\))|[©:<\[{\d])|\s+(?i:by)\b|\s+" + NO_HOLDER + r"[^\Wa-z])"
     r"|©|(?i:\(c\))\s*(?:[<\[{\d]|[^\Wa-z]\S*\s*(?:[^\Wa-z]|$))|(?i:all rights reserved)\b)")
+END_OF_TERMS = re.compile(r"\s*END OF TERMS AND CONDITIONS")
 NOT_WORDS = re.compile(r"[\W_]+")
 
 # Notices that stand for a licence: a phrase, then one of its names.
@@ -64,28 +65,33 @@ def _in_one_spelling(words: str) -> str:
     return words
 
 
-def _digest(words: str) -> bytes | None:
-    return hashlib.sha256(_in_one_spelling(words).encode("utf-8", "surrogatepass")).digest() if words else None
+def _digest(words: str) -> bytes:
+    return hashlib.sha256(_in_one_spelling(words).encode("utf-8", "surrogatepass")).digest()
 
 
-def digests(text: str) -> tuple[bytes | None, bytes | None, list[bytes]]:
-    """Digests of the canonical text, of all its words, and of each of its lines with words; None if no word is left.
+def digests(text: str) -> tuple[list[bytes], list[bytes]]:
+    """Digests of the text, the canonical one first, and of each of its lines with words; none if no word is left.
 
     The canonical text leaves copyright lines out, as these differ between copies of a licence. Some licences
-    state their own copyright, always in the same words; with these, the digest doesn't depend on line breaks.
+    state their own copyright, always in the same words, which line breaks can split. So two more digests keep
+    copyright lines: all of them, and all but those before the text.
     """
     stated = [(bool(COPYRIGHT_LINE.match(line)), words) for line in text.splitlines() if (words := _line_words(line))]
     lines = [words for copyright_line, words in stated if not copyright_line]
-    whole = _digest(" ".join(lines))
-    every = whole if len(lines) == len(stated) else _digest(" ".join([words for _, words in stated]))
-    return whole, every, [_digest(words) for words in lines]
+    if not lines:
+        return [], []
+    texts = [lines]
+    if len(lines) < len(stated):
+        texts += [[words for _, words in stated], [words for _, words in itertools.dropwhile(lambda line: line[0], stated)]]
+    return [_digest(" ".join(words)) for words in texts], [_digest(words) for words in lines]
 
 
 def known_licences(folder: str | None = None) -> dict[bytes, str]:
     """Digests of known texts and the licences' names.
 
     The texts are the files of the folder (by default, those that come with this module), named
-    ``<licence>.txt``: a title, an empty line and the text, which counts with and without its title. Added are short notices such as "Released under the MIT License".
+    ``<licence>.txt``: a title, an empty line and the text, which counts with and without its title,
+    and with and without what follows its terms (how to apply them). Added are short notices such as "Released under the MIT License".
     """
     files = Path(folder) if folder else Path(__file__).parent / "licence_texts"
     texts = {f"{phrase}{name}": licence for licence, names in NAMES.items()
@@ -94,7 +100,9 @@ def known_licences(folder: str | None = None) -> dict[bytes, str]:
         text = path.read_text("utf-8")
         title, _, body = text.partition("\n\n")
         texts |= {text: path.stem, body: path.stem}
-    return {digest: licence for text, licence in texts.items() for digest in digests(text)[:2] if digest}
+        if end := END_OF_TERMS.search(text):
+            texts |= {part: path.stem for cut in end.span() for part in (text[:cut], text[:cut].partition("\n\n")[2])}
+    return {digest: licence for text, licence in texts.items() for digest in digests(text)[0]}
 
 
 def scan_licences(docs: DataFrame, known: dict[bytes, str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -111,10 +119,10 @@ def scan_licences(docs: DataFrame, known: dict[bytes, str], id_col: str = "doc_i
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [digests(text) for text in batch["text"].to_pylist()]
-            notices = [sorted({known[d] for d in lines if d in known}) for _, _, lines in found]
+            notices = [sorted({known[d] for d in lines if d in known}) for _, lines in found]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([whole for whole, _, _ in found], pa.binary()),
-                 pa.array([every if every in known else whole for whole, every, _ in found], pa.binary()),
+                [batch["doc_id"], pa.array([next(iter(whole), None) for whole, _ in found], pa.binary()),
+                 pa.array([next((d for d in whole if d in known), None) for whole, _ in found], pa.binary()),
                  pa.array(notices, pa.list_(pa.string()))], ["doc_id", "text_digest", "digest", "notices"])
 
     id_type = docs.schema[id_col].dataType.simpleString()

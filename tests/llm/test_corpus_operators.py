@@ -272,13 +272,24 @@ def test_licences_with_other_line_breaks():
         for width in (*range(30, 110, 7), 10**6):
             text = "\n\n".join(textwrap.fill(" ".join(p.split()), width, break_long_words=False) for p in paragraphs)
             for copy in (text, "Copyright 2020 Ada\n\n" + text):
-                assert {known.get(d) for d in licences.digests(copy)[:2]} - {None} == {path.stem}, (path.stem, width)
+                assert {known.get(d) for d in licences.digests(copy)[0]} - {None} == {path.stem}, (path.stem, width)
 
 
 def test_copyright_lines():
     for line in ("Copyright (c) 2020 Ada", "copyright 2020 ada", "Copyright The Authors", "Portions Copyright © Ada", "(c) Ada",
                  "Copyright <year> <holder>", "© ada", "All rights reserved."):
-        assert licences.digests(line)[0] is None, line
+        assert not licences.digests(line)[0], line
     for line in ("copyright notice and this permission notice", "COPYRIGHT HOLDERS OR CONTRIBUTORS", "Copyright License. Subject to",
                  "(c) You must retain, in the Source form", "copyright owner that is granting"):
         assert licences.digests(line)[0], line
+
+
+def test_full_texts_of_long_licences():
+    known = licences.known_licences()
+    folder = Path(licences.__file__).parent / "licence_texts"
+    for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0"):
+        text = (folder / f"{name}.txt").read_text("utf-8")
+        terms = text.partition("END OF TERMS AND CONDITIONS")[0]
+        applied = text.replace("Copyright [yyyy] [name of copyright owner]", "Copyright 2020 Ada")
+        assert [known.get(licences.digests(t)[0][0]) for t in (text, terms, applied)] == [name] * 3
+        assert not any(d in known for d in licences.digests(text + " And more.")[0])
