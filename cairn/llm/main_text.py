@@ -32,19 +32,25 @@ AROUND_NAMES = frozenset(
     "contentinfo cookie cookies disclaimer footer form gdpr masthead menu modal nav navbar navigation newsletter notice "
     "notices outbrain pagination pager popup promo promoted promotion related replies reply respond search share sharing "
     "sidebar signup social sponsor sponsored subscribe taboola toolbar widget".split())
+# Words that say no more than what shape an element has or where it belongs, as in "share-buttons" or "post-comments".
+FRAME_NAMES = ARTICLE_NAMES | frozenset(
+    "area articles bar block body box button buttons container form group inner item items links list outer panel posts "
+    "row section slot stories text title unit wrap wrapper".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # What it costs to give a block the wrong label, by what speaks for the other.
-IN_ARTICLE, IN_SURROUNDINGS, LINKS, LONG_TEXT, SHORT_TEXT = 6.0, 20.0, 4.0, 3.0, 0.5
+IN_ARTICLE, IN_SURROUNDINGS, LINKS, LONG_TEXT, SHORT_TEXT, SENTENCE, HEADING = 6.0, 20.0, 4.0, 3.0, 0.5, 1.0, 0.25
 # What it costs to label two neighbours differently, and two children of one element.
 NEXT_TO, SAME_PARENT = 0.5, 0.75
 LONG_CHARS = 200
+SENTENCE_END = re.compile(r"""[^\W\d_]["'”’»)\]]*(?:[.!?…।؟۔]["'”’»)\]]*(?:\s|\Z)|[。！？])""")
 
 
 class Block:
     """A run of text between block elements."""
 
-    def __init__(self, parent: int, article: bool, around: bool):
-        self.parent, self.article, self.around = parent, article, around
+    def __init__(self, parent: int, article: bool, around: bool, heading: bool = False):
+        self.parent, self.article, self.around, self.heading = parent, article, around, heading
         self.parts: list[str] = []
         self.linked = 0
 
@@ -52,16 +58,31 @@ class Block:
         self.text = " ".join(html.unescape("".join(self.parts)).split())
         return bool(self.text)
 
-    def gain(self) -> float:
-        """Cost of losing the block from the article less the cost of having it there by mistake."""
+    def gain(self, marked: bool) -> float:
+        """Cost of losing the block from the article less the cost of having it there by mistake.
+
+        If the page has not marked its article, sentences speak for a short block, and a heading goes with what follows.
+        """
         share = min(1.0, self.linked / len(self.text))
-        return (IN_ARTICLE * self.article - IN_SURROUNDINGS * self.around - LINKS * (share > 0.5)
-                + (LONG_TEXT if len(self.text) >= LONG_CHARS else -SHORT_TEXT))
+        if len(self.text) >= LONG_CHARS:
+            length = LONG_TEXT
+        elif marked:
+            length = -SHORT_TEXT
+        else:
+            length = SENTENCE if SENTENCE_END.search(self.text) else HEADING if self.heading else -SHORT_TEXT
+        return IN_ARTICLE * self.article - IN_SURROUNDINGS * self.around - LINKS * (share > 0.5) + length
+
+
+def _names_surroundings(name: str) -> bool:
+    """Whether a class, role or id as a whole names surroundings: "share-buttons" does, "related-work" doesn't."""
+    words = set(re.split(r"[^a-z]+", name)) - {""}
+    return bool(words & AROUND_NAMES) and words <= AROUND_NAMES | FRAME_NAMES
 
 
 def _judged(tag: str, attributes: str, article: bool, around: bool) -> tuple[bool, bool]:
     """Whether an element's text lies in an article and in the surroundings of one."""
     names: set[str] = set()
+    whole: set[str] = set()
     hidden = False
     if attributes:
         for name, value in ATTRIBUTE.findall(attributes):
@@ -70,12 +91,17 @@ def _judged(tag: str, attributes: str, article: bool, around: bool) -> tuple[boo
                 hidden = True
             elif name == "style":
                 hidden |= re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value) is not None
-            else:
+            elif name != "id" or tag not in HEADINGS and not (tag == "section" and article):  # those are link targets
                 names.update(re.split(r"[^a-z]+", value))
+                whole.update(value.split())
     if tag in ("html", "body", "main"):  # their classes tell what else the page has, as in "has-sidebar"
         names.clear()
-    around = (around or hidden or tag in AROUND_TAGS or bool(names & AROUND_NAMES)
-              or (not article and (tag == "header" or "header" in names)))
+        whole.clear()
+    # Within an article, and for the article itself, one word of a name is no evidence, as in "tag-social".
+    inside = article or tag in ARTICLE_TAGS or bool(whole & ARTICLE_NAMES)
+    around = (around or hidden or tag in AROUND_TAGS
+              or (any(map(_names_surroundings, whole)) if inside else bool(names & AROUND_NAMES))
+              or (not article and tag == "header") or (not inside and "header" in names))
     return article or tag in ARTICLE_TAGS or bool(names & ARTICLE_NAMES), around
 
 
@@ -95,8 +121,8 @@ def blocks_of(page: str) -> list[Block]:
     def new_block() -> Block:
         if block.parts and block.close():
             found.append(block)
-        parent = next(e[1] for e in reversed(path) if e[0] not in INLINE)
-        return Block(parent, *path[-1][2:])
+        tag, parent = next(e[:2] for e in reversed(path) if e[0] not in INLINE)
+        return Block(parent, *path[-1][2:], tag in HEADINGS)
 
     while token := TOKEN.search(page, at):
         if token.start() > at:
@@ -193,7 +219,8 @@ def main_text(page: str | None) -> str:
             pair = latest[block.parent], i
             edges[pair] = edges.get(pair, 0) + SAME_PARENT
         latest[block.parent] = i
-    taken = positive_side([b.gain() for b in blocks], edges)
+    marked = any(b.article and not b.around for b in blocks)
+    taken = positive_side([b.gain(marked) for b in blocks], edges)
     return "\n\n".join(b.text for b, yes in zip(blocks, taken) if yes)
 
 

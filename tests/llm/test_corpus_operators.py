@@ -214,6 +214,23 @@ def test_main_text():
     assert len(main_text.main_text("<article>" + "<p>word" * 20_000)) == 20_000 * 6 - 2
 
 
+def test_main_text_of_an_article_with_telling_names():
+    page = """<article class="post tag-social category-search"><h2 id="notice">Notice</h2><p>One.</p>
+    <section id="related-work"><h2 id="related">Related work</h2><p class="search-example">Two.</p></section>
+    <section id="comments">Three.</section><div class="share-buttons">Share</div><div class="post-comments">Nice!</div>
+    <div class="related">More</div><p class="ad">Buy!</p></article>"""
+    assert main_text.main_text(page) == "Notice\n\nOne.\n\nRelated work\n\nTwo.\n\nThree."
+
+
+def test_main_text_of_short_blocks_without_an_article():
+    page = """<body><div><a href=/>Home</a></div><div><a href=/a>About us.</a></div><div><h1>A walk</h1><p>We set out early.</p>
+    <p>It rained, <a href=/b>as always</a>.</p><h2 id="search">The search</h2><p>“Where is it?” she asked.</p></div>
+    <div class="sidebar">Read this too.</div><div><a href=/c>Terms of use.</a> <a href=/d>Imprint.</a></div>"""
+    assert main_text.main_text(page) == ("A walk\n\nWe set out early.\n\nIt rained, as always.\n\nThe search\n\n"
+                                         "“Where is it?” she asked.")
+    assert main_text.main_text("<div><p>今日は雨です。</p></div>") == "今日は雨です。"
+
+
 def test_minimum_cut_equals_brute_force():
     rng = random.Random(1)
     for _ in range(60):
