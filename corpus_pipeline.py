@@ -14,9 +14,11 @@ from cairn.llm.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts of no language, such as those without a letter; fill in missing languages."""
-    found = language_id.identify_language(docs, language_id.fit_profiles(docs)).where(
-        F.col("lang_pred") != language_id.UNKNOWN)
+    """Drop texts without a letter; fill in missing languages, if some documents tell what their languages look like."""
+    profiles = language_id.fit_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify_language(docs, profiles).where(F.col("lang_pred") != language_id.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

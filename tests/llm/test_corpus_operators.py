@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cairn.llm import (exact_dedup, jobs, language_id, licences, line_dedup, main_text, near_dedup, pieces, pivot_search,
                        sharding, source_mix)
 from cairn.llm.components import connected_components
@@ -191,6 +192,13 @@ def test_texts_without_letters(spark):
     assert [got[i]["score"] for i in range(1, 5)] == [1, 1, 0, 0]
 
 
+def test_documents_without_any_language_stay(spark):
+    rows = spark.createDataFrame([(1, "the cat", None), (2, "猫", None), (3, None, None), (4, "12 + 3!", None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, rows, "")
+    assert sorted(kept.collect()) == [(1, "the cat", None), (2, "猫", None)]
+
+
 def test_ngrams_of_a_long_text_in_blocks(monkeypatch):
     letters = language_id._letters()
     text = "Été à la mer, 12 fois! " * 50
