@@ -190,6 +190,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
       and keeps all its rows. Repeated rows with the smallest id are all marked kept.
     * No rows in, no rows out. Further columns of `docs` are ignored.
     """
+    return _placed_documents(docs, shingle_words, min_percent, id_col, text_col, [])
+
+
+def _placed_documents(docs: DataFrame, shingle_words: int, min_percent: int, id_col: str, text_col: str,
+                      further: list[str]) -> DataFrame:
+    """The rows of `near_duplicates` and, if `further` names it, each document's key."""
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     sketches = stored(_sketches(docs, shingle_words), "sketches")
     sets = sketches.where("n_shingles > 0").groupBy("set_hash").agg(
@@ -216,15 +222,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
         "set_hash", F.coalesce("component", "key").alias("component"))
     placed = sketches.select("doc_id", "key", "n_shingles", "set_hash").join(
         nodes, "set_hash", "left").withColumn("alone", F.col("n_shingles") == 0)
-    placed = stored(placed.select("doc_id", "n_shingles", "alone", "component"), "placed")
+    placed = stored(placed.select("doc_id", "n_shingles", "alone", "component", *further), "placed")
     names = placed.where("NOT alone").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return placed.join(names, "component", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("alone"), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id")
-    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        "doc_id", "n_shingles", F.when(F.col("alone"), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"),
+        *further).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT,
+                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of `docs`, with all their columns, that have the smallest id of their group; rows without an id stay."""
-    dropped = near_duplicates(docs, id_col=id_col, text_col=text_col, **settings).where(
-        "NOT kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(dropped, F.col(id_col) == F.col("__id"), "left_anti")
+    # Joined by id and text: another text with the same id is another document.
+    dropped = _placed_documents(docs, shingle_words, min_percent, id_col, text_col, ["key"]).where(
+        "NOT kept AND doc_id IS NOT NULL").select(F.col("key").alias("__key")).distinct()
+    return docs.withColumn("__key", _key(id_col, text_col)).join(dropped, "__key", "left_anti").drop("__key")

@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cairn.llm.storage import stored
 from cairn.llm.text import WORD, text_or_empty
@@ -101,7 +101,14 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, total_share: float =
     * Repeated rows are rounded one by one. Equal input gives equal results, however it is partitioned.
     * No rows in, no rows out. Further columns of `docs` are ignored.
     """
+    return _mixed(docs, weights, total_share, max_repeats, id_col, text_col, source_col, bucket_rows, {})
+
+
+def _mixed(docs: DataFrame, weights: tuple, total_share: float, max_repeats: int, id_col: str, text_col: str,
+           source_col: str, bucket_rows: int, further: dict[str, Column]) -> DataFrame:
+    """The rows of `mix_sources` with further columns, computed from those of `docs`."""
     sized = stored(docs.select(
+        *[column.alias(name) for name, column in further.items()],
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
         F.regexp_count(text_or_empty(F.col(text_col)), F.lit(WORD)).cast("long").alias("size")), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
@@ -133,14 +140,22 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, total_share: float =
         level += 1
     copies = F.col("copies") + F.col("chance").cast("long")
     return functools.reduce(DataFrame.unionByName, done).select(
-        "doc_id", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+        *further, "doc_id", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
 
 
-def take_mix(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
+def take_mix(docs: DataFrame, weights: tuple = WEIGHTS, total_share: float = TOTAL_SHARE,
+             max_repeats: int = MAX_REPEATS, id_col: str = "doc_id", text_col: str = "text",
+             source_col: str = "source", bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """The mix itself: each row of `docs`, all columns, as often as `mix_sources` takes its document.
 
-    Ids must be unique; rows without words or without an id are left out.
+    Rows without words are left out. Rows of one id, source and text are one document: it comes as often as all
+    of them are taken, with the further columns of one of them.
     """
-    copies = mix_sources(docs, id_col=id_col, **settings).where("copies > 0").select(
-        F.col("doc_id").alias("__id"), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("__copy"))
-    return docs.join(copies, F.col(id_col) == F.col("__id")).drop("__id", "__copy")
+    # Joined by id, source and text, as ids can be missing or repeated. Within a struct, nulls are equal.
+    key = F.struct(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                   F.unhex(F.sha2(text_or_empty(F.col(text_col)), 256)).alias("digest"))
+    copies = (_mixed(docs, weights, total_share, max_repeats, id_col, text_col, source_col, bucket_rows, {"__key": key})
+              .where("copies > 0").groupBy("__key").agg(F.sum("copies").alias("__copies")))
+    return (docs.withColumn("__key", key).join(copies, "__key").dropDuplicates(["__key"])
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__copies"))))
+            .drop("__key", "__copies", "__copy"))

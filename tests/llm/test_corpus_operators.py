@@ -152,6 +152,20 @@ def test_mix(docs, texts):
     assert source_mix.take_mix(docs).count() == sum(r["copies"] for r in by_id(source_mix.mix_sources(docs)).values())
 
 
+def test_rows_without_an_id_of_their_own(spark):
+    near = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen"
+    rows = [(1, near + " a b c d e f g h i j k l m n o p q r s t u v w x y z", "s"), (None, "no id here", "s"),
+            (2, near + " a b c d e f g h i j k l m n o p q r s t u v w x y !", "s"), (2, "another text of this id", "s"),
+            (None, "nor here", None), (None, "nor here", None)]
+    odd = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = near_dedup.drop_near_duplicates(odd)
+    assert left.columns == odd.columns
+    assert collections.Counter(map(tuple, left.collect())) == collections.Counter(rows[:2] + rows[3:])
+    twice = source_mix.take_mix(odd, total_share=2.0, max_repeats=2)
+    assert twice.columns == odd.columns
+    assert collections.Counter(map(tuple, twice.collect())) == collections.Counter(rows * 2)
+
+
 def test_shards_move_only_to_a_new_one(spark):
     rows = sharding.assign_shards(spark.range(20000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text")), 16).collect()
     assert {r["size"] for r in rows} == {3}
