@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cairn.llm import (exact_dedup, language_id, licences, line_dedup, main_text, near_dedup, pieces, pivot_search,
-                       sharding, source_mix)
+                       sharding, simhash, source_mix, token_alignment)
 
 SHARDS = 16
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -76,3 +78,20 @@ def encode_documents(spark: SparkSession, base: str, tokenizers: str | None = No
 def find_licences(spark: SparkSession, base: str) -> DataFrame:
     """The licence that each document is, or that its lines name."""
     return licences.scan_licences(_table(spark, base, "documents"), licences.known_licences())
+
+
+def align_tokenizers(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of every document under two tokenizers fit together, with the digest of its groups.
+
+    `tokenizers` is the folder of both files, by default that of the environment variable TOKENIZER_DIR.
+    """
+    folder = Path(tokenizers or os.environ["TOKENIZER_DIR"])
+    aligned = token_alignment.align_tokens(_table(spark, base, "documents"), (folder / BYTE_VOCABULARY).read_bytes(),
+                                           (folder / PIECE_MODEL).read_bytes())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def find_similar_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """The group of documents with similar fingerprints that each document belongs to."""
+    return simhash.simhash_duplicates(_table(spark, base, "documents"))
