@@ -18,9 +18,9 @@ from cairn.llm.storage import stored
 from cairn.llm.text import text_or_empty
 
 PART_BYTES = 16_000_000
-BYTES_AT_ONCE = 2_000_000
+BYTES_AT_ONCE = 1_000_000
 WORDS_AT_ONCE = 64
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 400_000
 # Both tokenizers cut a text before a space that follows anything but white space. Spaces at the end go with the last word.
 WORD = re.compile(r" *[^ ]+(?:(?<=\s) +[^ ]*)*(?: +\Z)?| +")
 ODD_SPACE = re.compile(r"[^\S ] ")
