@@ -10,9 +10,9 @@ import argparse
 import inspect
 import sys
 
-from cairn.plans import approx, consolidate, core, curation, domains, entries, replay, streams
+from cairn.plans import approx, consolidate, core, curation, domains, entries, replay, storing, streams
 
-MODULES = [core, entries, domains, consolidate, curation, approx, replay, streams]
+MODULES = [core, entries, domains, consolidate, curation, approx, replay, storing, streams]
 
 
 def jobs() -> dict:

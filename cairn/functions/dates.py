@@ -7,8 +7,8 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def parse_date(text: Column) -> Column:
@@ -19,13 +19,13 @@ def parse_date(text: Column) -> Column:
 
 def parse_date_prefix(text: Column) -> Column:
     """As :func:`parse_date`, but a time part after the date is dropped."""
-    head = F.regexp_extract(text, r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})([ T].*)?$", 1)
+    head = F.regexp_extract(text, r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})([ T].*)?\z", 1)
     return parse_date(head)
 
 
 def parse_clock(text: Column) -> Column:
     """``H:MM`` or ``H:MM:SS`` on a 24-hour clock → ``HH:mm:ss``; NULL otherwise."""
-    m = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
+    m = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?\z"
     h = F.regexp_extract(text, m, 1).try_cast("int")
     mi = F.regexp_extract(text, m, 2).try_cast("int")
     s = F.when(F.regexp_extract(text, m, 4) == "", F.lit(0)).otherwise(F.regexp_extract(text, m, 4).try_cast("int"))
@@ -35,7 +35,7 @@ def parse_clock(text: Column) -> Column:
 
 def parse_utc_timestamp(text: Column) -> Column:
     """``yyyy-mm-dd``, ``T`` or space, ``HH:MM[:SS]``, optional ``Z``, read as UTC."""
-    m = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2})(:([0-9]{2}))?Z?$"
+    m = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2})(:([0-9]{2}))?Z?\z"
 
     def part(i: int) -> Column:
         return F.regexp_extract(text, m, i).try_cast("int")

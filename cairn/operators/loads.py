@@ -153,18 +153,16 @@ def accepted_rows(loaded: DataFrame) -> DataFrame:
     return loaded.where("accepted").withColumn("id", F.col("request_id"))
 
 
-def write_load(loaded: DataFrame, table: str, table_path: str, rejects_path: str) -> None:
-    """Appends accepted rows, created and updated at arrival, to the target table, and keeps rejected calls with their reason.
+def table_rows(loaded: DataFrame, table: str) -> DataFrame:
+    """Accepted loads in the layout of their table, created and updated at arrival.
 
-    Only the columns of a table with a declared schema are written to it, in their order.
+    Tables without a declared schema keep all fields of the load and its place in the log.
     """
     rows = accepted_rows(loaded).withColumns({"created_at": F.col("received_at"), "updated_at": F.col("received_at")})
-    if table in SCHEMAS:
-        rows = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                             for f in SCHEMAS[table]])
-    rows.drop("accepted", "reason").write.mode("append").parquet(table_path)
-    loaded.where(~F.col("accepted")).select("request_id", "user_id", "seq", "reason").write.mode(
-        "append").parquet(rejects_path)
+    if table not in SCHEMAS:
+        return rows.drop("request_id", "accepted", "reason", "received_at")
+    return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in SCHEMAS[table]])
 
 
 # --- the insert tools ---------------------------------------------------------

@@ -34,7 +34,7 @@ def classify_text(spark: SparkSession, base: str) -> DataFrame:
 
 def resolve_record_types(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return C.resolve_record_types(calls(t.api_requests, t.mcp_users, "add_item"))
+    return _typed_items(t).drop("received_at")
 
 
 def validate_payloads(spark: SparkSession, base: str) -> DataFrame:
@@ -57,13 +57,11 @@ def _web_texts(t: Tables) -> DataFrame:
 
 
 def _typed_items(t: Tables) -> DataFrame:
-    items = calls(t.api_requests, t.mcp_users, "add_item")
-    resolved = C.resolve_record_types(items)
-    return resolved.join(items.select("request_id", "received_at"), "request_id")
+    return C.resolve_record_types(calls(t.api_requests, t.mcp_users, "add_item"))
 
 
 def extract_fields(spark: SparkSession, base: str) -> DataFrame:
-    return CF.extract_fields(_typed_items(Tables(spark, base)).where("accepted"))
+    return CF.extract_fields(_typed_items(Tables(spark, base)).where("accepted")).drop("received_at")
 
 
 def extract_envelopes(spark: SparkSession, base: str) -> DataFrame:

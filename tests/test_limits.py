@@ -47,3 +47,18 @@ def test_equal_vectors_tie_by_id(spark, block):
     for r in sorted(hits(0.5), key=lambda r: r["rank"]):
         best.setdefault(r["qid"], []).append(r["cid"])
     assert best == {r[1]: [c + r[1][1:] for c in "abc"] for r in rows}
+
+
+def test_line_ends_and_huge_numbers(spark):
+    """Made-up values that look right at first sight."""
+    from cairn.functions.dates import parse_clock, parse_date
+    from cairn.operators.meals import parse_meal_plan_changes, parse_recipe_patches
+    row = spark.createDataFrame([("09:00\n", "2026-01-05\n")], "clock string, day string").select(
+        parse_clock(F.col("clock")), parse_date(F.col("day"))).first()
+    assert row[0] is None and row[1] is None
+    recipes = spark.createDataFrame([("r", "u")], "id string, user_id string")
+    args = '{"recipe_id": "r", "week_start": "2026-01-05", "day_of_week": "monday", "meal_type": "lunch", "servings": 3000000000}'
+    call = spark.createDataFrame([("q", "u", 1, args)], "request_id string, user_id string, seq long, arguments string").select(
+        "*", F.current_timestamp().alias("received_at"), F.parse_json("arguments").alias("args"))
+    assert parse_recipe_patches(call, recipes).first()["reason"] == "bad servings"
+    assert parse_meal_plan_changes(call, recipes).first()["reason"] == "bad servings"
