@@ -1,4 +1,4 @@
-"""Approximate similarity jobs: cells of similar entries, and search that probes a few cells."""
+"""Approximate similarity jobs: cells of similar entries, and search among the cells near an entry's own."""
 
 from __future__ import annotations
 
@@ -10,13 +10,10 @@ from cairn.sources.tables import Tables
 
 
 def build_search_cells(spark: SparkSession, base: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     return AP.build_search_cells(Tables(spark, base).entries)
 
 
-def search_approx(spark: SparkSession, base: str, n_probe: int = 4) -> DataFrame:
+def search_approx(spark: SparkSession, base: str, n_probe: int | None = None) -> DataFrame:
     ensure_checkpoint_dir(spark)
     entries = Tables(spark, base).entries
-    cells = AP.build_search_cells(entries).checkpoint(eager=True)
-    probes = AP.search_approx(entries, cells, n_probe=n_probe)
-    return probes
+    return AP.search_approx(entries, AP.build_search_cells(entries).checkpoint(), n_probe)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cairn.operators import capture as C
 from cairn.operators import capture_flow as CF
 from cairn.operators import tenancy
+from cairn.operators.models import LearnedExtractor
+from cairn.operators.record_types import fit_record_types
 from cairn.sources.requests import calls
 from cairn.sources.tables import Tables
 
@@ -64,9 +66,14 @@ def extract_fields(spark: SparkSession, base: str) -> DataFrame:
     return CF.extract_fields(_typed_items(Tables(spark, base)).where("accepted")).drop("received_at")
 
 
+def learned_extractor(t: Tables) -> LearnedExtractor:
+    """An extractor that knows record types from the stored entries."""
+    return LearnedExtractor(fit_record_types(t.entries))
+
+
 def extract_envelopes(spark: SparkSession, base: str) -> DataFrame:
-    env = CF.extract_envelopes(_web_texts(Tables(spark, base)))
-    return env.drop("text")
+    t = Tables(spark, base)
+    return CF.extract_envelopes(_web_texts(t), learned_extractor(t)).drop("text")
 
 
 def extract_thought_metadata(spark: SparkSession, base: str) -> DataFrame:
@@ -74,7 +81,8 @@ def extract_thought_metadata(spark: SparkSession, base: str) -> DataFrame:
 
 
 def capture_web_requests(spark: SparkSession, base: str) -> DataFrame:
-    return CF.capture(_web_texts(Tables(spark, base)), source="web")
+    t = Tables(spark, base)
+    return CF.capture(_web_texts(t), source="web", extractor=learned_extractor(t))
 
 
 def capture_typed_items(spark: SparkSession, base: str) -> DataFrame:

@@ -18,6 +18,9 @@ from cairn.operators import jobsearch as JS
 from cairn.operators import loads as LD
 from cairn.operators import maintenance as MT
 from cairn.operators import meals as ML
+from cairn.operators.models import RuleExtractor
+from cairn.operators.topics import assign_topics, with_topics
+from cairn.plans.core import learned_extractor
 from cairn.session import ensure_checkpoint_dir
 from cairn.sources.requests import calls
 from cairn.sources.store import Store
@@ -63,14 +66,14 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 # --- captures -------------------------------------------------------------------------
 
-def captured_entries(requests: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+def captured_entries(requests: DataFrame, users: DataFrame, extractor: RuleExtractor) -> tuple[DataFrame, DataFrame]:
     """(new entries, calls with the reason of rejected ones) of every capture and add_item call."""
     sent = calls(requests, users, ["capture", "add_item"], known_tenant=False, object_args=False)
     web, typed = F.col("tool") == "capture", F.col("tool") == "add_item"
     items = C.resolve_record_types(sent.where(typed & F.col("user_id").isNotNull() & F.col("args_ok")))
     texts = C.capture_texts(sent.where(web & F.col("user_id").isNotNull() & F.col("args_ok")))
-    entries = CF.capture(texts.select("request_id", "user_id", "received_at", "text"), "web").unionByName(
-        CF.capture_typed(items, "mcp"))
+    entries = CF.capture(texts.select("request_id", "user_id", "received_at", "text"), "web", extractor).unionByName(
+        CF.capture_typed(items, "mcp", extractor))
     stored = entries.select(F.col("id").alias("request_id"), F.lit(True).alias("stored"))
     reason = (F.when(F.col("user_id").isNull(), "unknown subject").when(~F.col("args_ok"), "arguments are not a JSON object")
               .when(F.col("stored").isNull(), F.when(web, "no text").otherwise("unknown type or no content")))
@@ -86,7 +89,7 @@ def next_entries(entries: DataFrame, new: DataFrame) -> DataFrame:
 def append_entries(spark: SparkSession, base: str) -> DataFrame:
     """The entries table after every logged capture and add_item call."""
     t = Tables(spark, base)
-    new, _ = captured_entries(t.api_requests, t.mcp_users)
+    new, _ = captured_entries(t.api_requests, t.mcp_users, learned_extractor(t))
     return next_entries(t.entries, new).drop("entities", "embedding")
 
 
@@ -96,11 +99,18 @@ def store_captures(spark: SparkSession, base: str, path: str) -> int:
     requests = _unhandled(store, t.api_requests.where(F.col("tool").isin("capture", "add_item")))
     if requests.isEmpty():
         return store.version
-    new, sent = captured_entries(requests, t.mcp_users)
+    new, sent = captured_entries(requests, t.mcp_users, learned_extractor(t))
     unknown = new.join(store.read("entries").select("id"), "id", "left_anti")
     return store.commit({"entries": unknown.select(*SCHEMAS["entries"].fieldNames()), HANDLED: _handled(sent)})
 
 
+def store_topics(spark: SparkSession, base: str, path: str) -> int:
+    """Store topics for every thought that has none; returns the version."""
+    store = open_store(spark, base, path)
+    entries = store.read("entries")
+    return store.commit(replaced={"entries": with_topics(entries, assign_topics(entries))})
+
+
 # --- loads ----------------------------------------------------------------------
 
 def _loaded(store: Store, requests: DataFrame, users: DataFrame) -> dict[str, DataFrame]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cairn.operators.models import RuleExtractor
 from cairn.plans import domains, storing
 from cairn.sources.store import Store, VersionConflict
 from cairn.sources.tables import SCHEMAS, Tables
@@ -28,7 +29,7 @@ def test_entries_are_those_of_the_job(spark, small, stored):
 
 def test_stored_entries_are_not_added_again(spark, small):
     t = Tables(spark, small)
-    new, _ = storing.captured_entries(t.api_requests, t.mcp_users)
+    new, _ = storing.captured_entries(t.api_requests, t.mcp_users, RuleExtractor())
     once = storing.next_entries(t.entries, new)
     assert storing.next_entries(once, new).count() == once.count() > t.entries.count()
 
