@@ -34,12 +34,18 @@ AROUND_NAMES = frozenset(
     "sidebar signup social sponsor sponsored subscribe taboola toolbar widget".split())
 # Words that say no more than what shape an element has or where it belongs, as in "share-buttons" or "post-comments".
 FRAME_NAMES = ARTICLE_NAMES | frozenset(
-    "area articles bar block body box button buttons container form group inner item items links list outer panel posts "
-    "row section slot stories text title unit wrap wrapper".split())
+    "area articles bar block body bottom box button buttons container div form global group header inner item items left "
+    "links list mobile outer page panel posts primary right row secondary section site slot stories text title top unit wrap "
+    "wrapper".split())
+# Surroundings that an article can't be part of. Others can be wrappers of all that a page has.
+FIRM_NAMES = frozenset(
+    "ad ads advert advertisement advertising comment comments outbrain promoted related replies reply respond sponsor "
+    "sponsored taboola".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ITEMS = frozenset("dd dt li pre td th".split())
 
 # What it costs to give a block the wrong label, by what speaks for the other.
-IN_ARTICLE, IN_SURROUNDINGS, LINKS, LONG_TEXT, SHORT_TEXT, SENTENCE, HEADING = 6.0, 20.0, 4.0, 3.0, 0.5, 1.0, 0.25
+IN_ARTICLE, IN_SURROUNDINGS, LINKS, LONG_TEXT, SHORT_TEXT, SENTENCE, HEADING, ITEM = 6.0, 20.0, 4.0, 3.0, 0.5, 1.5, 0.75, 0.49
 # What it costs to label two neighbours differently, and two children of one element.
 NEXT_TO, SAME_PARENT = 0.5, 0.75
 LONG_CHARS = 200
@@ -49,8 +55,8 @@ SENTENCE_END = re.compile(r"""[^\W\d_]["'”’»)\]]*(?:[.!?…।؟۔]["'”
 class Block:
     """A run of text between block elements."""
 
-    def __init__(self, parent: int, article: bool, around: bool, heading: bool = False):
-        self.parent, self.article, self.around, self.heading = parent, article, around, heading
+    def __init__(self, parent: int, article: bool, around: int, tag: str = ""):
+        self.parent, self.article, self.around, self.tag = parent, article, around, tag
         self.parts: list[str] = []
         self.linked = 0
 
@@ -61,16 +67,15 @@ class Block:
     def gain(self, marked: bool) -> float:
         """Cost of losing the block from the article less the cost of having it there by mistake.
 
-        If the page has not marked its article, sentences speak for a short block, and a heading goes with what follows.
+        The longer a block, the more it speaks for itself. If the page has not marked its article, sentences do so too,
+        a heading goes with what follows, and the items of a list or table with what is around them.
         """
         share = min(1.0, self.linked / len(self.text))
-        if len(self.text) >= LONG_CHARS:
-            length = LONG_TEXT
-        elif marked:
-            length = -SHORT_TEXT
-        else:
-            length = SENTENCE if SENTENCE_END.search(self.text) else HEADING if self.heading else -SHORT_TEXT
-        return IN_ARTICLE * self.article - IN_SURROUNDINGS * self.around - LINKS * (share > 0.5) + length
+        length = LONG_TEXT * min(1.0, len(self.text) / LONG_CHARS) ** 2 - SHORT_TEXT
+        if not marked:
+            length += (SENTENCE if SENTENCE_END.search(self.text) else HEADING if self.tag in HEADINGS
+                       else ITEM if self.tag in ITEMS else 0)
+        return IN_ARTICLE * self.article - IN_SURROUNDINGS * bool(self.around) - LINKS * (share > 0.5) + length
 
 
 def _names_surroundings(name: str) -> bool:
@@ -79,8 +84,12 @@ def _names_surroundings(name: str) -> bool:
     return bool(words & AROUND_NAMES) and words <= AROUND_NAMES | FRAME_NAMES
 
 
-def _judged(tag: str, attributes: str, article: bool, around: bool) -> tuple[bool, bool]:
-    """Whether an element's text lies in an article and in the surroundings of one."""
+def _judged(tag: str, attributes: str, article: bool, around: int) -> tuple[bool, int]:
+    """Whether an element's text lies in an article, and in the surroundings of one.
+
+    The latter is 0 for no, 1 for what may yet hold the article, as a form or "sidebar-wrap" around all of the page,
+    and 2 for the rest.
+    """
     names: set[str] = set()
     whole: set[str] = set()
     hidden = False
@@ -98,20 +107,27 @@ def _judged(tag: str, attributes: str, article: bool, around: bool) -> tuple[boo
         names.clear()
         whole.clear()
     # Within an article, and for the article itself, one word of a name is no evidence, as in "tag-social".
-    inside = article or tag in ARTICLE_TAGS or bool(whole & ARTICLE_NAMES)
-    around = (around or hidden or tag in AROUND_TAGS
-              or (any(map(_names_surroundings, whole)) if inside else bool(names & AROUND_NAMES))
-              or (not article and tag == "header") or (not inside and "header" in names))
-    return article or tag in ARTICLE_TAGS or bool(names & ARTICLE_NAMES), around
+    starts = not article and (tag in ARTICLE_TAGS or bool(whole & ARTICLE_NAMES))
+    if starts and around == 1:
+        around = 0
+    telling = [name for name in whole if _names_surroundings(name)]
+    if not article and not starts:
+        telling += [name for name in whole if "header" in (words := re.split(r"[^a-z]+", name)) and set(words) <= FRAME_NAMES | {""}]
+    if hidden or tag in AROUND_TAGS - {"form"} or not article and tag == "header" or any(
+            FIRM_NAMES & set(re.split(r"[^a-z]+", name)) for name in telling):
+        around = 2
+    elif telling or tag == "form":
+        around = max(around, 1)
+    return article or starts or bool(names & ARTICLE_NAMES) and not telling, around
 
 
 def blocks_of(page: str) -> list[Block]:
     """The page's blocks of visible text in page order; each knows its parent element."""
     found: list[Block] = []
     # Open elements: tag, number, in an article, in surroundings.
-    path: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    path: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]
     number, links, at = 0, 0, 0
-    block = Block(0, False, False)
+    block = Block(0, False, 0)
 
     def add(text: str) -> None:
         block.parts.append(text)
@@ -122,7 +138,7 @@ def blocks_of(page: str) -> list[Block]:
         if block.parts and block.close():
             found.append(block)
         tag, parent = next(e[:2] for e in reversed(path) if e[0] not in INLINE)
-        return Block(parent, *path[-1][2:], tag in HEADINGS)
+        return Block(parent, *path[-1][2:], tag)
 
     while token := TOKEN.search(page, at):
         if token.start() > at:
@@ -175,36 +191,44 @@ def positive_side(gains: list[float], edges: dict[tuple[int, int], float]) -> li
 
     A node of positive gain costs that much if it is left out, one of negative gain if it is taken in; an
     edge costs its weight if its ends differ. Ties leave nodes out.
+
+    Each node of positive gain sends its flow to the nearest that can take some. What it reaches when none is left
+    can send nothing to others either, so no later search goes there.
     """
     left = list(gains)
     room: list[dict[int, float]] = [{} for _ in gains]
     for (i, j), weight in edges.items():
         room[i][j] = room[i].get(j, 0) + weight
         room[j][i] = room[j].get(i, 0) + weight
-    while True:
-        came = {i: i for i, gain in enumerate(left) if gain > 1e-9}
-        queue, sink = deque(came), None
-        while queue and sink is None:
-            i = queue.popleft()
-            for j, free in room[i].items():
-                if free > 1e-9 and j not in came:
-                    came[j] = i
-                    if left[j] < -1e-9:
-                        sink = j
-                        break
-                    queue.append(j)
-        if sink is None:
-            return [i in came for i in range(len(gains))]
-        path = [sink]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        steps = list(zip(path[1:], path))
-        flow = min(left[path[-1]], -left[sink], *(room[i][j] for i, j in steps))
-        left[path[-1]] -= flow
-        left[sink] += flow
-        for i, j in steps:
-            room[i][j] -= flow
-            room[j][i] = room[j].get(i, 0) + flow
+    taken = [False] * len(gains)
+    for source in range(len(gains)):
+        while left[source] > 1e-9 and not taken[source]:
+            came = {source: source}
+            queue, sink = deque(came), None
+            while queue and sink is None:
+                i = queue.popleft()
+                for j, free in room[i].items():
+                    if free > 1e-9 and j not in came and not taken[j]:
+                        came[j] = i
+                        if left[j] < -1e-9:
+                            sink = j
+                            break
+                        queue.append(j)
+            if sink is None:
+                for i in came:
+                    taken[i] = True
+                break
+            path = [sink]
+            while path[-1] != source:
+                path.append(came[path[-1]])
+            steps = list(zip(path[1:], path))
+            flow = min(left[source], -left[sink], *(room[i][j] for i, j in steps))
+            left[source] -= flow
+            left[sink] += flow
+            for i, j in steps:
+                room[i][j] -= flow
+                room[j][i] += flow
+    return taken
 
 
 def main_text(page: str | None) -> str:

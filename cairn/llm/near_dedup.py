@@ -223,7 +223,8 @@ def _placed_documents(docs: DataFrame, shingle_words: int, min_percent: int, id_
     placed = sketches.select("doc_id", "key", "n_shingles", "set_hash").join(
         nodes, "set_hash", "left").withColumn("alone", F.col("n_shingles") == 0)
     placed = stored(placed.select("doc_id", "n_shingles", "alone", "component", *further), "placed")
-    names = placed.where("NOT alone").groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    # Written, so that Spark can split the rows of a large group in the join.
+    names = stored(placed.where("NOT alone").groupBy("component").agg(F.min("doc_id").alias("smallest")), "group-names")
     return placed.join(names, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("alone"), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"),
         *further).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
