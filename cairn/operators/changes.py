@@ -25,9 +25,14 @@ def with_reason(df: DataFrame) -> DataFrame:
 
 
 def owned_by_tenant(df: DataFrame, fk: str, table: DataFrame, reason: str) -> DataFrame:
-    """Rejects changes whose ``fk`` is not a row of ``table`` owned by the same tenant."""
-    keys = table.select(F.col("id").alias(fk), "user_id", F.lit(True).alias("_owned"))
-    return reject_unless(df.join(keys, [fk, "user_id"], "left"), F.col("_owned").isNotNull(), reason).drop("_owned")
+    """Rejects changes whose ``fk`` is not a row of ``table`` owned by the same tenant.
+
+    If ``table`` has ``added_seq``, the place in the log of the call that added a row (NULL for stored ones), a
+    change may only name rows that were added before it.
+    """
+    added = F.col("added_seq") if "added_seq" in table.columns else F.lit(None).cast("bigint")
+    keys = table.select(F.col("id").alias(fk), "user_id", F.coalesce(added, F.lit(-1)).alias("_added"))
+    return reject_unless(df.join(keys, [fk, "user_id"], "left"), F.col("_added") < F.col("seq"), reason).drop("_added")
 
 
 def last_given(changes: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:

@@ -248,11 +248,15 @@ def load_important_dates(requests: DataFrame, users: DataFrame, members: DataFra
     return finish(check_parent(df, "family_member_id", parents, "unknown family member"), spec)
 
 
-def load_opportunities(requests: DataFrame, users: DataFrame, contacts: DataFrame) -> DataFrame:
+def load_opportunities(requests: DataFrame, users: DataFrame, contacts: DataFrame,
+                       loaded: DataFrame | None = None) -> DataFrame:
+    """Opportunities with a stored contact, or one of the ``loaded`` ones that was added earlier."""
     spec = SPECS["create_opportunity"]
     df = parse_calls(requests, users, spec)
-    return finish(check_parent(df, "contact_id", _stored_parents(contacts), "unknown contact",
-                               earlier_only=False), spec)
+    parents = _stored_parents(contacts)
+    if loaded is not None:
+        parents = parents.unionByName(_loaded_parents(loaded))
+    return finish(check_parent(df, "contact_id", parents, "unknown contact"), spec)
 
 
 JOB_SEARCH_TOOLS = ["add_company", "add_job_posting", "submit_application", "schedule_interview"]

@@ -216,6 +216,14 @@ def link_thought_to_contact(spark, base):
         "id", "user_id", "notes", "updated_at")
 
 
+def link_contact_to_professional_crm(spark, base):
+    """The new contact of every accepted link call, and the job contact that it belongs to."""
+    t = Tables(spark, base)
+    links = CRM.parse_contact_links(calls(t.link_requests, t.mcp_users, "link_contact_to_professional_crm"), t.job_contacts)
+    companies = LD.load_companies(t.api_requests, t.mcp_users).where("accepted").withColumnRenamed("request_id", "id")
+    return CRM.linked_contacts(t.job_contacts, companies, links).drop("seq")
+
+
 def get_contact_history(spark, base):
     t = Tables(spark, base)
     opps = LD.load_opportunities(t.api_requests, t.mcp_users, t.professional_contacts).where("accepted")

@@ -34,6 +34,11 @@ SCHEMAS: dict[str, T.StructType] = {
                         ("created_at", TS), ("updated_at", TS)),
     "api_requests": _schema(("request_id", S), ("seq", L), ("oidc_subject", S), ("tool", S),
                             ("arguments", S), ("sent_at", TS), ("received_at", TS)),
+    "link_requests": _schema(("request_id", S), ("seq", L), ("oidc_subject", S), ("tool", S),
+                             ("arguments", S), ("sent_at", TS), ("received_at", TS)),
+    "job_contacts": _schema(("id", S), ("user_id", S), ("company_id", S), ("name", S), ("title", S), ("email", S),
+                            ("phone", S), ("role_in_process", S), ("notes", S), ("professional_crm_contact_id", S),
+                            ("created_at", TS)),
     "recipes": _schema(("id", S), ("user_id", S), ("name", S), ("cuisine", S), ("prep_time_minutes", I),
                        ("cook_time_minutes", I), ("servings", I), ("ingredients", S), ("instructions", S),
                        ("tags", STRINGS), ("notes", S), ("created_at", TS), ("updated_at", TS)),
