@@ -47,6 +47,7 @@ class PieceCodec:
         self.byte_ids = {int(m[1], 16): i for i, p in enumerate(pieces) if p and (m := BYTE.fullmatch(p))}
         if len(self.byte_ids) != 256:
             raise ValueError("the model needs a piece for every byte")
+        self.own = {p: p for p in self.id_of}  # one string for each piece, so that memos hold no copies
         self.order = {p: -scores[i] for p, i in self.id_of.items()}
         self.longest = max(map(len, self.id_of))
         self.bytes_of = [b"" if p is None else bytes([int(m[1], 16)]) if (m := BYTE.fullmatch(p))
@@ -81,11 +82,11 @@ class PieceCodec:
 
     def _extend(self, last: list[str], text: str) -> None:
         """Continue the list of the last pieces before each boundary of the text to its end."""
-        id_of, fitting, longest = self.id_of, self.fitting, self.longest
+        own, fitting, longest = self.own, self.fitting, self.longest
         for end in range(len(last), len(text) + 1):
             for begin in range(end - longest if end > longest else 0, end):
-                piece = text[begin:end]
-                if piece in id_of:
+                piece = own.get(text[begin:end])
+                if piece is not None:
                     pair = last[begin], piece
                     fits = fitting.get(pair)
                     if fits is None:
