@@ -44,7 +44,8 @@ def search_activities(requests: DataFrame, activities: DataFrame, members: DataF
              | contains_ci(F.col("notes"), F.col("f_query")))
             & (F.col("f_type").isNull() | contains_ci(F.col("activity_type"), F.col("f_type")))
             & (F.col("f_member").isNull() | F.coalesce(F.col("family_member_id") == F.col("f_member"), F.lit(False))))
-    return ranked_matches(reqs, rows, cond, "start_date", [F.col("start_date").desc(), F.col("title").asc(), F.col("id").asc()],
+    terms = {"f_query": ["title", "notes"], "f_type": ["activity_type"]}
+    return ranked_matches(reqs, rows, cond, terms, "start_date", [F.col("start_date").desc(), F.col("title").asc(), F.col("id").asc()],
                           ["id", "title", "activity_type", "start_date", "member_name"])
 
 

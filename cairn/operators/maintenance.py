@@ -79,5 +79,5 @@ def search_maintenance_history(requests: DataFrame, logs: DataFrame, tasks: Data
             & (F.col("f_category").isNull() | contains_ci(F.col("category"), F.col("f_category")))
             & (F.col("f_from").isNull() | (F.col("completed_date") >= F.col("f_from")))
             & (F.col("f_to").isNull() | (F.col("completed_date") <= F.col("f_to"))))
-    return ranked_matches(reqs, rows, cond, "completed_date", [F.col("completed_date").desc(), F.col("log_id").asc()],
-                          ["log_id", "task_id", "task_name", "completed_date", "performed_by", "cost"])
+    return ranked_matches(reqs, rows, cond, {"f_category": ["category"]}, "completed_date", [F.col("completed_date").desc(), F.col("log_id").asc()],
+                          ["log_id", "task_id", "task_name", "completed_date", "performed_by", "cost"], "log_id")
