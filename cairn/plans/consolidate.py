@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from cairn.operators import integrity as IG
 from cairn.operators import loads as LD
+from cairn.operators import maintenance as MT
+from cairn.operators import meals as ML
 from cairn.operators import migrate as MG
 from cairn.session import ensure_checkpoint_dir
+from cairn.sources.requests import calls
 from cairn.sources.tables import Tables
 
 DOMAIN_TABLES = ["mcp_users", "recipes", "meal_plans", "family_members", "activities", "important_dates",
@@ -106,6 +109,30 @@ def write_cascade(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     return actions
 
 
+def _tables_with_loads(t: Tables) -> dict[str, DataFrame]:
+    """The stored tables, and those that exist only as accepted calls."""
+    req, users = t.api_requests, t.mcp_users
+    companies, postings, applications = (rows.checkpoint() for rows in job_tables(t))
+    stored = {n: getattr(t, n) for n in (*DOMAIN_TABLES[1:], "entries", "thoughts", "job_contacts")}
+    completions = MT.parse_completions(calls(req, users, "log_maintenance"), t.maintenance_tasks)
+    weeks = ML.requested_weeks(calls(req, users, "generate_shopping_list"))
+    return stored | {
+        "household_items": LD.accepted_rows(LD.load_simple(req, users, "add_household_item")),
+        "household_vendors": LD.accepted_rows(LD.load_simple(req, users, "add_vendor")),
+        "opportunities": LD.accepted_rows(LD.load_opportunities(req, users, t.professional_contacts)),
+        "maintenance_logs": MT.maintenance_logs(completions),
+        "shopping_lists": ML.replace_shopping_list(weeks, t.meal_plans, t.recipes),
+        "job_companies": companies, "job_postings": postings, "job_applications": applications,
+        "job_interviews": LD.accepted_rows(LD.load_interviews(req, users, applications)),
+    }
+
+
+def preview_delete(spark: SparkSession, base: str) -> DataFrame:
+    """How many rows of each table would go or lose a reference with any row that others refer to."""
+    t = Tables(spark, base)
+    return IG.preview_delete(_tables_with_loads(t), t.mcp_users)
+
+
 # --- reference SQL (DuckDB) stating what some of these jobs return ------------------
 
 def _check_constraints_sql() -> str:
@@ -118,7 +145,7 @@ def _check_constraints_sql() -> str:
     parts.append("SELECT 'meal_plans', p.id, 'unique' FROM meal_plans p WHERE (SELECT count(*) FROM meal_plans q "
                  "WHERE q.user_id = p.user_id AND q.week_start = p.week_start AND q.day_of_week = p.day_of_week "
                  "AND q.meal_type = p.meal_type) > 1")
-    for child, col, parent in IG.REFERENCES:
+    for child, col, parent, _ in IG.references(dict.fromkeys(DOMAIN_TABLES)):
         parts.append(f"SELECT '{child}', c.id, 'foreign_key' FROM {child} c WHERE c.{col} IS NOT NULL "
                      f"AND c.{col} NOT IN (SELECT id FROM {parent})")
         parts.append(f"SELECT '{child}', c.id, 'tenant' FROM {child} c WHERE c.{col} IN (SELECT id FROM {parent}) "
