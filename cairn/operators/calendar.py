@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +51,20 @@ def search_activities(requests: DataFrame, activities: DataFrame, members: DataF
                           ["id", "title", "activity_type", "start_date", "member_name"])
 
 
+def agenda(parts: dict[str, DataFrame], week_start: str) -> DataFrame:
+    """One ordered list per tenant of what the seven days from ``week_start`` hold.
+
+    ``parts`` gives for each kind of item user_id, day, id, title and, where it has a time, starts_at (HH:mm:ss).
+    What is overdue falls on the first day; later items are left out.
+    """
+    first = date_lit(week_start)
+    items = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+        df.withColumn("kind", F.lit(kind)) for kind, df in parts.items()])
+    due = items.where(F.col("day") <= F.date_add(first, 6)).withColumn("day", F.greatest("day", first))
+    order = [F.col("day").asc(), F.col("starts_at").asc_nulls_first(), F.col("kind").asc(), F.col("id").asc()]
+    return rank_within(due, ["user_id"], "day", order).select("user_id", "rank", "day", "starts_at", "kind", "id", "title")
+
+
 def get_upcoming_dates(dates: DataFrame, members: DataFrame, today: str, days: int = 30) -> DataFrame:
     """Important dates whose next target is within ``days`` of ``today``; yearly ones never wrap."""
     t = date_lit(today)

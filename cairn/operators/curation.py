@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions import json as J
 from cairn.functions.text import trim_space
+from cairn.operators.ranking import rank_within
 
 
 def _plain(text: Column) -> Column:
@@ -63,3 +64,30 @@ def people_directory(entries: DataFrame) -> DataFrame:
         F.count_if(F.col("record_type") == "crm.contact").alias("contacts"),
         F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen"),
         F.max("met_on").alias("last_interaction"))
+
+
+def list_action_items(entries: DataFrame) -> DataFrame:
+    """Everything that a tenant's live thoughts and promised follow-ups say is to be done, with the people concerned.
+
+    Items and people that differ only in case or outer white space are one. Returns user_id, rank (latest noted
+    first), item, times (entries with the item), first_noted, last_noted and people in order.
+    """
+    payload = F.col("parsed")
+    thought = F.col("record_type") == "note.thought"
+    promised = (F.col("record_type") == "crm.interaction") & J.as_boolean(J.field(payload, "follow_up_needed"))
+    items = (F.when(thought, J.string_elements(J.field(payload, "action_items")))
+             .when(promised, F.array(J.as_string(J.field(payload, "follow_up_notes")))))
+    people = F.coalesce(F.when(thought, J.string_elements(J.field(payload, "people")))
+                        .otherwise(F.array(J.as_string(J.field(payload, "person_name")))), F.array().cast("array<string>"))
+    noted = (entries.where(F.col("deleted_at").isNull() & F.col("record_type").isin("note.thought", "crm.interaction"))
+             .select("user_id", "record_type", "created_at", J.parse("payload").alias("parsed")).where(J.is_object(payload))
+             .select("user_id", "created_at", F.transform(people, _plain).alias("people"),
+                     F.explode(F.array_distinct(F.transform(items, _plain))).alias("item")).where("item != ''"))
+    key = ["user_id", "item"]
+    times = noted.groupBy(*key).agg(F.count(F.lit(1)).alias("times"), F.min("created_at").alias("first_noted"),
+                                    F.max("created_at").alias("last_noted"))
+    named = (noted.select(*key, F.explode("people").alias("person")).where("person != ''").distinct()
+             .groupBy(*key).agg(F.sort_array(F.collect_list("person")).alias("people")))
+    listed = times.join(named, key, "left").withColumn("people", F.coalesce("people", F.array().cast("array<string>")))
+    return rank_within(listed, ["user_id"], "last_noted", [F.col("last_noted").desc(), F.col("item").asc()]).select(
+        "user_id", "rank", "item", "times", "first_noted", "last_noted", "people")

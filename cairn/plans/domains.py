@@ -7,8 +7,10 @@ reports use; each job also accepts them as keyword arguments.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.functions import col as F_col
 
+from cairn.functions.dates import date_lit, utc_date
 from cairn.operators import calendar as CAL
 from cairn.operators import crm as CRM
 from cairn.operators import household as HH
@@ -283,6 +285,31 @@ def job_search_overview(spark, base, as_of: str = AS_OF, days: int = 7):
     return JS.job_search_overview(apps, interviews, t.mcp_users, as_of, days)
 
 
+def week_agenda(spark, base, week_start: str = WEEK_START):
+    """Activities, dates, meals, tasks, follow-ups and interviews of a week (from a Monday) in one list per tenant."""
+    t = Tables(spark, base)
+    apps, interviews = _job_tables(t)
+    first = date_lit(week_start)
+    weekday = F.array_position(F.array(*map(F.lit, CAL.WEEKDAYS)), F.col("day_of_week")).cast("int")
+    talks = interviews.where("status = 'scheduled'").join(
+        apps.select(F.col("id").alias("application_id"), "user_id", F.col("job_title").alias("title")), ["application_id", "user_id"])
+    seconds = F.pmod(F.floor(F.unix_micros("scheduled_at") / 1_000_000), F.lit(86_400))
+    clock = F.format_string("%02d:%02d:%02d", *[F.floor(seconds / n) % m for n, m in ((3600, 24), (60, 60), (1, 60))])
+    due = lambda df, day: df.select("user_id", F.col(day).alias("day"), "id", F.col("name").alias("title"))
+    return CAL.agenda({
+        "activity": CAL.get_week_schedule(t.activities, t.family_members, week_start).select(
+            "user_id", F.col("occurs_on").alias("day"), F.col("start_time").alias("starts_at"), "id", "title"),
+        "date": CAL.get_upcoming_dates(t.important_dates, t.family_members, week_start, 6).select(
+            "user_id", F.col("target").alias("day"), "id", "title"),
+        "meal": ML.get_meal_plan(t.meal_plans, t.recipes, week_start).where(weekday > 0).select(
+            "user_id", F.date_add(first, weekday - 1).alias("day"), "id", F.col("meal").alias("title")),
+        "maintenance": due(t.maintenance_tasks, "next_due"),
+        "follow_up": due(t.professional_contacts, "follow_up_date"),
+        "interview": talks.select("user_id", utc_date(F.col("scheduled_at")).alias("day"), clock.alias("starts_at"), "id", "title")
+                          .where(F.col("day") >= first),
+    }, week_start)
+
+
 # --- reference SQL (DuckDB) stating what some of these jobs return ------------------
 
 _DAYS = "['monday', 'tuesday', 'wednesday', 'thursday', 'friday', 'saturday', 'sunday']"

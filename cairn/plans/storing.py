@@ -18,7 +18,9 @@ from cairn.operators import jobsearch as JS
 from cairn.operators import loads as LD
 from cairn.operators import maintenance as MT
 from cairn.operators import meals as ML
+from cairn.operators.integrity import cascade_delete
 from cairn.operators.models import RuleExtractor
+from cairn.operators.repair import repair_payloads, retry_quarantined, with_promoted, with_repaired
 from cairn.operators.topics import assign_topics, with_topics
 from cairn.plans.core import learned_extractor
 from cairn.session import ensure_checkpoint_dir
@@ -111,6 +113,30 @@ def store_topics(spark: SparkSession, base: str, path: str) -> int:
     return store.commit(replaced={"entries": with_topics(entries, assign_topics(entries))})
 
 
+def store_repairs(spark: SparkSession, base: str, path: str) -> int:
+    """Mend stored payloads and promote quarantined notes that can be extracted by now; returns the version.
+
+    The table `repaired_payloads` keeps each payload as it was before, with the names of the fields that it has lost.
+    """
+    store = open_store(spark, base, path)
+    entries = store.read("entries")
+    repaired = repair_payloads(entries).where("status = 'repaired'").checkpoint()
+    retried = retry_quarantined(entries).where("promoted").checkpoint()
+    if repaired.isEmpty() and retried.isEmpty():
+        return store.version
+    before = repaired.select("id", "user_id", "dropped").join(entries.select("id", "payload"), "id")
+    return store.commit({"repaired_payloads": before}, {"entries": with_promoted(with_repaired(entries, repaired), retried)})
+
+
+def store_deletions(spark: SparkSession, base: str, path: str) -> int:
+    """Delete stored rows whose user or owner is gone and clear references to missing rows; returns the version."""
+    store = open_store(spark, base, path)
+    tables = {name: rows for name in store.folders if "id" in (rows := store.read(name)).columns}
+    actions, left = cascade_delete(tables, Tables(spark, base).mcp_users)
+    changed = [row.table_name for row in actions.select("table_name").distinct().collect()]
+    return store.commit(replaced={name: left[name] for name in changed}) if changed else store.version
+
+
 # --- loads ----------------------------------------------------------------------
 
 def _loaded(store: Store, requests: DataFrame, users: DataFrame) -> dict[str, DataFrame]:

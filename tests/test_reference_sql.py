@@ -28,6 +28,7 @@ CASES = [
     ("search_recipes", domains.search_recipes, domains.SEARCH_RECIPES_SQL),
     ("merge_repeated_entries", curation.merge_repeated_entries, curation.MERGE_REPEATED_ENTRIES_SQL),
     ("people_directory", curation.people_directory, curation.PEOPLE_DIRECTORY_SQL),
+    ("list_action_items", curation.list_action_items, curation.LIST_ACTION_ITEMS_SQL),
     ("check_constraints", consolidate.check_constraints, consolidate.CHECK_CONSTRAINTS_SQL),
 ]
 
